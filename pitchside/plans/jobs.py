@@ -328,3 +328,177 @@ def reconcile_team_names(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
     log = flatten_pressing_payloads(t.pressing_payloads)
     return enrich.reconcile_team_names(match_history(spark, root), log, t.team_aliases)
+
+
+# ---------------------------------------------------------------- training and scoring
+# Fitted models, dictionaries, metrics and holdout predictions are written
+# under the storage root (see pitchside.sources.storage); jobs that only
+# read a model load it from there instead of refitting.
+
+from pitchside.plans import scoring, training  # noqa: E402
+from pitchside.sources.sinks import table_exists  # noqa: E402
+from pitchside.sources.storage import dataset_store  # noqa: E402
+
+# A small grid for routine tuning runs; the full 324-point product is
+# training.FULL_GRID and can be passed explicitly.
+ROUTINE_GRID = [training.BoostParams(100, 3, 0.1, 1.0, 1.0, 1),
+                training.BoostParams(100, 4, 0.05, 0.8, 0.8, 3)]
+
+
+def split_table(spark: SparkSession, root: str) -> DataFrame:
+    return training.chronological_split(feature_table(spark, root))
+
+
+def chronological_split(spark: SparkSession, root: str) -> DataFrame:
+    return split_table(spark, root).select(*KEY, "rank", "split")
+
+
+def expanding_folds(spark: SparkSession, root: str) -> DataFrame:
+    return training.expanding_folds(split_table(spark, root)).select(
+        F.col("fold").cast("int").alias("fold"), "rank", "role")
+
+
+def encode_categories(spark: SparkSession, root: str) -> DataFrame:
+    return training.encode_categories(feature_table(spark, root))
+
+
+def assemble_training_set(spark: SparkSession, root: str) -> DataFrame:
+    ft = feature_table(spark, root)
+    return training.assemble_training_set(ft, training.encode_categories(ft))
+
+
+def _assembled_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Ranked, split and assembled feature rows (persisted) and the dictionary."""
+    ft = feature_table(spark, root).persist()
+    dictionary = training.encode_categories(ft)
+    split = training.chronological_split(ft)
+    assembled = training.with_codes(split, dictionary).select(
+        *KEY, "rank", "split", training.feature_vector().alias("features"),
+        F.col("Target").cast("int").alias("label"))
+    return assembled, dictionary
+
+
+def fit_outcome_model(spark: SparkSession, root: str, params: training.BoostParams | None = None,
+                      refit: bool = False) -> DataFrame:
+    """Fit on the train split (default parameters) and score the holdout.
+
+    The model and the holdout predictions are stored; a later call reuses
+    them unless ``refit``.
+    """
+    params = params or training.BoostParams()
+    store = f"{dataset_store(spark, root)}/fit"
+    if refit or not table_exists(spark, f"{store}/predictions"):
+        assembled, _ = _assembled_split(spark, root)
+        data = assembled.persist()
+        try:
+            model = training.OutcomeModel.fit(data.filter(F.col("split") == "train"), params)
+            model.save(f"{store}/model")
+            scored = model.transform(data.filter(F.col("split") == "test"))
+            scored.select(*KEY, "label", "prob_away", "prob_draw", "prob_home", "prediction") \
+                .write.mode("overwrite").parquet(f"{store}/predictions")
+        finally:
+            data.unpersist()
+    return spark.read.parquet(f"{store}/predictions")
+
+
+def holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return training.accuracy(fit_outcome_model(spark, root))
+
+
+def class_report(spark: SparkSession, root: str) -> DataFrame:
+    return training.class_report(fit_outcome_model(spark, root))
+
+
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return training.confusion_matrix(fit_outcome_model(spark, root))
+
+
+def market_favourite_report(spark: SparkSession, root: str) -> DataFrame:
+    return training.market_favourite_report(split_table(spark, root))
+
+
+def tune_outcome_model(spark: SparkSession, root: str, grid: list | None = None) -> DataFrame:
+    assembled, _ = _assembled_split(spark, root)
+    table, _ = training.tune(assembled, grid or ROUTINE_GRID)
+    return table
+
+
+def train_outcome_model(spark: SparkSession, root: str, grid: list | None = None) -> DataFrame:
+    """Split, tune, refit the best point, evaluate, and store everything."""
+    store = f"{dataset_store(spark, root)}/trained"
+    assembled, dictionary = _assembled_split(spark, root)
+    data = assembled.persist()
+    try:
+        _, best = training.tune(data, grid or ROUTINE_GRID)
+        model = training.OutcomeModel.fit(data.filter(F.col("split") == "train"), best)
+        test = data.filter(F.col("split") == "test")
+        scored = model.transform(test).select("label", "prediction").persist()
+        counts = data.groupBy("split").count().collect()
+        n = {r["split"]: r["count"] for r in counts}
+        acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+        majority = (test.groupBy("label").count().agg(F.max("count")).first()[0] or 0) / max(n.get("test", 0), 1)
+        metrics = {"n_train": int(n.get("train", 0)), "n_test": int(n.get("test", 0)),
+                   "majority_share": float(majority), "accuracy": float(acc or 0.0), "trained": True}
+        training.save_run(spark, store, model, dictionary, metrics, training.class_report(scored), best)
+        scored.unpersist()
+    finally:
+        data.unpersist()
+    return spark.read.parquet(f"{store}/metrics").select(
+        F.col("n_train").cast("bigint"), F.col("n_test").cast("bigint"), "majority_share",
+        "accuracy", "trained")
+
+
+def model_status(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a trained model is stored, with its stored holdout accuracy."""
+    path = f"{dataset_store(spark, root)}/trained/metrics"
+    if table_exists(spark, path):
+        return spark.read.parquet(path).select("trained", "accuracy")
+    return spark.createDataFrame([(False, 0.0)], "trained boolean, accuracy double")
+
+
+def _trained_store(spark: SparkSession, root: str) -> str:
+    store = f"{dataset_store(spark, root)}/trained"
+    if not table_exists(spark, f"{store}/metrics"):
+        train_outcome_model(spark, root)
+    return store
+
+
+def latest_team_state(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.latest_team_state_view(feature_table(spark, root))
+
+
+def referee_current_stats(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.referee_current_stats(feature_table(spark, root))
+
+
+def _validated(spark: SparkSession, root: str, ft: DataFrame) -> DataFrame:
+    t = Landed(spark, root)
+    return scoring.validate_fixtures(t.fixture_requests, t.team_aliases, scoring.latest_team_state(ft))
+
+
+def validate_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    return _validated(spark, root, feature_table(spark, root))
+
+
+def latest_referee_state(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.latest_referee_state(Landed(spark, root).fixture_requests, feature_table(spark, root))
+
+
+def head_to_head_rates(spark: SparkSession, root: str) -> DataFrame:
+    valid = _validated(spark, root, feature_table(spark, root)).filter(F.col("error").isNull())
+    return pairs.head_to_head_rates(valid, match_history(spark, root)).select(
+        "request_id", "meetings", "h2h_home_win_rate")
+
+
+def score_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    """Score every fixture request with the stored model (trained first if absent)."""
+    store = _trained_store(spark, root)
+    ft = feature_table(spark, root)
+    health = build_squad_health(spark, root)
+    validated = _validated(spark, root, ft)
+    dictionary = spark.read.parquet(f"{store}/dictionary")
+    model = training.OutcomeModel.load(f"{store}/model")
+    valid = validated.filter(F.col("error").isNull())
+    inputs = scoring.fixture_features(valid, ft, match_history(spark, root), health, dictionary)
+    scored = model.transform(inputs.select("request_id", "features"))
+    return scoring.score_table(validated, scored, scoring.latest_team_state(ft), health)
