@@ -20,6 +20,11 @@ KEY = ["league", "Date", "HomeTeam", "AwayTeam"]
 DAY_OFFSETS = F.array(F.lit(-1), F.lit(0), F.lit(1))
 
 
+def serving_days(date):
+    """The match days a log row dated ``date`` can serve: the day itself and either side."""
+    return F.explode(F.transform(DAY_OFFSETS, lambda offset: F.date_add(date, offset)))
+
+
 def mapped_pressing_log(log: DataFrame, aliases: DataFrame) -> DataFrame:
     """Pressing log with club titles mapped through the 'pressing' aliases."""
     return canonicalize(log, "team", alias_map(aliases, "pressing"))
@@ -27,7 +32,7 @@ def mapped_pressing_log(log: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def pressing_by_day(log: DataFrame) -> DataFrame:
     """Winning pressing row per (league, club, match day): first by (payload_id, ts)."""
-    days = log.withColumn("day", F.date_add(F.to_date("ts"), F.explode(DAY_OFFSETS)))
+    days = log.withColumn("day", serving_days(F.to_date("ts")))
     return (days.groupBy("league", "team", "day")
             .agg(F.min(F.struct("payload_id", "ts", "team_pos", "item_pos", "h_a", "ppda", "oppda"))
                  .alias("_pick")))
@@ -70,7 +75,7 @@ def referee_by_day(prepared: DataFrame) -> DataFrame:
     sides = prepared.select("league", "Date", "source_file", "line_no", "Referee",
                             F.explode(F.array_distinct(F.array("HomeTeam", "AwayTeam"))).alias("team"))
     days = sides.filter(F.col("Date").isNotNull() & F.col("team").isNotNull()).withColumn(
-        "day", F.date_add("Date", F.explode(DAY_OFFSETS)))
+        "day", serving_days(F.col("Date")))
     return (days.groupBy("league", "team", "day")
             .agg(F.min(F.struct("source_file", "line_no", "Referee")).alias("_pick"),
                  F.count(F.lit(1)).alias("_candidates"),
