@@ -101,7 +101,7 @@ def canonicalize_teams(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     return out.select("league", "raw", "canonical", "matched")
 
 
-def _merge_priority() -> Column:
+def merge_priority() -> Column:
     """Which line represents a match key: season files first (by source
     order), then incoming batches by arrival, then source order."""
     incoming = F.col("source_file").startswith("incoming/")
@@ -124,7 +124,7 @@ def merge_match_lines(matches: DataFrame) -> DataFrame:
     valid = matches.filter(F.col("source_file").startswith("seasons/")
                            | F.col("source_file").startswith("incoming/"))
     picked = (valid.groupBy(*MATCH_KEY)
-              .agg(F.min_by(F.struct(*payload_cols), _merge_priority()).alias("_row")))
+              .agg(F.min_by(F.struct(*payload_cols), merge_priority()).alias("_row")))
     return picked.select(*MATCH_KEY, "_row.*")
 
 
@@ -135,7 +135,11 @@ def append_incoming_matches(matches: DataFrame) -> DataFrame:
     get referee 'Unknown'; ``season`` comes from the file name and
     ``origin`` tells whether the row came from a season file or a batch.
     """
-    merged = merge_match_lines(matches)
+    return finish_merged(merge_match_lines(matches))
+
+
+def finish_merged(merged: DataFrame) -> DataFrame:
+    """Output columns of the merged match table from one winning line per key."""
     incoming = F.col("source_file").startswith("incoming/")
     return merged.select(
         "league", season_from_path("source_file").alias("season"), "Date", "HomeTeam", "AwayTeam",

@@ -86,25 +86,41 @@ def chunked_lagged_emas(seq: DataFrame, group: str, values: dict[str, Column], s
     return out.select("*", *[F.col(f"_ema.{n}").alias(n) for n in values]).drop("_ema", "c", "own")
 
 
-def referee_tendencies(matches: DataFrame, keep_columns: bool = False) -> DataFrame:
-    """Per match: referee card and foul EMAs (span 20) and earlier home-win share.
+def referee_figures(matches: DataFrame) -> DataFrame:
+    """Per refereed match: card and foul EMAs (span 20) and earlier home-win share.
 
-    Null referees form no group; they and each referee's first match take
-    the table-wide means.  With ``keep_columns`` all match columns are kept.
+    Null where the referee has no earlier match; null referees form no group
+    and are absent.  Apply :func:`with_fallbacks` after joining.
     """
-    means = global_means(matches)
     seq = referee_positions(matches)
     emas = chunked_lagged_emas(seq, "Referee", {"ema_cards": F.col("cards"),
                                                 "ema_fouls": F.col("fouls")}, REFEREE_SPAN)
     emas = emas.withColumn("hw_rate", F.when(F.col("pos") > 0,
                                              F.col("earlier_home_wins") / F.col("pos")))
-    per_match = emas.select(*KEY, "ema_cards", "ema_fouls", "hw_rate")
-    base = matches if keep_columns else matches.select(*KEY)
-    out = base.join(per_match, KEY, "left")
-    m_cards = means.select("mean_cards").scalar()
-    m_fouls = means.select("mean_fouls").scalar()
-    m_share = means.select("home_win_share").scalar()
-    return (out.withColumn("ref_avg_cards", F.coalesce("ema_cards", m_cards))
-            .withColumn("ref_avg_fouls", F.coalesce("ema_fouls", m_fouls))
-            .withColumn("ref_home_win_rate", F.coalesce("hw_rate", m_share))
+    return emas.select(*KEY, "ema_cards", "ema_fouls", "hw_rate")
+
+
+def mean_values(matches: DataFrame) -> dict[str, float | None]:
+    """The three table-wide means as numbers (one small action)."""
+    row = global_means(matches).first()
+    return {k: row[k] for k in ("mean_cards", "mean_fouls", "home_win_share")}
+
+
+def with_fallbacks(df: DataFrame, means: dict[str, float | None]) -> DataFrame:
+    """Final referee columns: figures where present, table means otherwise."""
+    def fallback(col: str, mean_key: str) -> Column:
+        return F.coalesce(F.col(col), F.lit(means[mean_key]).cast("double"))
+    return (df.withColumn("ref_avg_cards", fallback("ema_cards", "mean_cards"))
+            .withColumn("ref_avg_fouls", fallback("ema_fouls", "mean_fouls"))
+            .withColumn("ref_home_win_rate", fallback("hw_rate", "home_win_share"))
             .drop("ema_cards", "ema_fouls", "hw_rate"))
+
+
+def referee_tendencies(matches: DataFrame) -> DataFrame:
+    """Per match: referee card and foul EMAs and earlier home-win share.
+
+    Null referees form no group; they and each referee's first match take
+    the table-wide means (null referees included in the means).
+    """
+    out = matches.select(*KEY).join(referee_figures(matches), KEY, "left")
+    return with_fallbacks(out, mean_values(matches))

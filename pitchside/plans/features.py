@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pitchside.functions.dates import season_of_date
 from pitchside.operators.market import filled_odds, implied_probabilities
 from pitchside.operators.pairs import running_h2h_expr
-from pitchside.operators.referees import referee_tendencies
+from pitchside.operators.referees import mean_values, referee_figures, with_fallbacks
 from pitchside.operators.squads import DEFAULT_AS_OF, HEALTH_MEASURES, squad_health, squad_value
 from pitchside.operators.teams import SIDE_FEATURES, fold_sides, team_form_table
+from pitchside.sources.storage import materialize
 
 KEY = ["league", "Date", "HomeTeam", "AwayTeam"]
 HEALTH_SEASON = "25-26"
@@ -78,10 +79,11 @@ def club_dimensions(players: DataFrame, boards_index: DataFrame,
     All three are per-club aggregates (bounded by the number of clubs), so
     Spark may broadcast them when their measured size allows.
     """
-    values = squad_value(players)
-    health = squad_health(players, as_of)
-    median = F.coalesce(values.select(F.median("total_value")).scalar(), F.lit(DEFAULT_SQUAD_VALUE))
-    return boards_index, values, health, median
+    values = materialize(squad_value(players))
+    health = materialize(squad_health(players, as_of))
+    median = values.select(F.median("total_value")).first()[0]
+    fallback = F.lit(DEFAULT_SQUAD_VALUE if median is None else float(median)).cast("double")
+    return materialize(boards_index), values, health, fallback
 
 
 def attach_club_context(matches: DataFrame, offense: DataFrame, values: DataFrame,
@@ -130,7 +132,7 @@ def feature_rows(matches: DataFrame, offense: DataFrame, values: DataFrame, heal
     """Every match with all feature columns, before the final null filter."""
     df = team_side_features(matches)
     df = df.withColumn("H2H_Home_Win_Rate", running_h2h_expr())
-    df = referee_tendencies(df, keep_columns=True)
+    df = with_fallbacks(df.join(referee_figures(matches), KEY, "left"), mean_values(matches))
     df = df.withColumnsRenamed({"ref_avg_cards": "Ref_Avg_Cards", "ref_avg_fouls": "Ref_Avg_Fouls",
                                 "ref_home_win_rate": "Ref_Home_Win_Rate"})
     df = _named_team_features(df)

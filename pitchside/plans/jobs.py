@@ -15,6 +15,7 @@ from pitchside.functions.paths import league_of, season_from_path, source_kind
 from pitchside.operators import enrich, leaderboards, matches, pairs, referees, squads, teams
 from pitchside.plans import features
 from pitchside.sources.pressing import PRESSING_LOG_COLUMNS, flatten_pressing_payloads
+from pitchside.sources.storage import materialize
 from pitchside.sources.tables import Landed
 
 KEY = ["league", "Date", "HomeTeam", "AwayTeam"]
@@ -58,11 +59,18 @@ def feature_inputs(spark: SparkSession, root: str, as_of: dt.date | str = squads
     return features.club_dimensions(players, offense, as_of)
 
 
+def stored_history(spark: SparkSession, root: str) -> DataFrame:
+    """Merged match history, computed once and cut from its lineage."""
+    return materialize(match_history(spark, root))
+
+
 def feature_table(spark: SparkSession, root: str,
-                  as_of: dt.date | str = squads.DEFAULT_AS_OF) -> DataFrame:
-    """The model-ready feature table (league plus 82 columns)."""
+                  as_of: dt.date | str = squads.DEFAULT_AS_OF,
+                  history: DataFrame | None = None) -> DataFrame:
+    """The model-ready feature table (league plus 82 columns), materialized."""
     offense, values, health, median = feature_inputs(spark, root, as_of)
-    return features.build_feature_table(match_history(spark, root), offense, values, health, median)
+    h = history if history is not None else stored_history(spark, root)
+    return materialize(features.build_feature_table(h, offense, values, health, median))
 
 
 # ---------------------------------------------------------------- ingestion
@@ -190,12 +198,12 @@ def pair_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def referee_form_ema(spark: SparkSession, root: str) -> DataFrame:
-    out = referees.referee_tendencies(match_history(spark, root))
+    out = referees.referee_tendencies(stored_history(spark, root))
     return out.select(*KEY, "ref_avg_cards", "ref_avg_fouls")
 
 
 def referee_home_bias(spark: SparkSession, root: str) -> DataFrame:
-    out = referees.referee_tendencies(match_history(spark, root))
+    out = referees.referee_tendencies(stored_history(spark, root))
     return out.select(*KEY, "ref_home_win_rate")
 
 
@@ -211,9 +219,8 @@ def market_probabilities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_matches(spark: SparkSession, root: str) -> DataFrame:
-    h = match_history(spark, root)
-    offense, values, health, median = feature_inputs(spark, root)
-    ft = features.build_feature_table(h, offense, values, health, median)
+    h = stored_history(spark, root)
+    ft = feature_table(spark, root, history=h)
     present = ft.select(*KEY).withColumn("in_features", F.lit(True))
     return (matches.label_outcomes(h).join(present, KEY, "left")
             .select(*KEY, F.col("Target").cast("int").alias("Target"),
@@ -298,7 +305,7 @@ def enrich_referees(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _both_enrichments(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    h = match_history(spark, root)
+    h = stored_history(spark, root)
     pressed = enrich.enrich_pressing(h, pressing_log(spark, root))
     reffed = enrich.enrich_referees(h, referee_days(spark, root))
     return pressed, reffed
@@ -369,7 +376,7 @@ def assemble_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 def _assembled_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Ranked, split and assembled feature rows (persisted) and the dictionary."""
-    ft = feature_table(spark, root).persist()
+    ft = feature_table(spark, root)
     dictionary = training.encode_categories(ft)
     split = training.chronological_split(ft)
     assembled = training.with_codes(split, dictionary).select(
@@ -485,20 +492,22 @@ def latest_referee_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def head_to_head_rates(spark: SparkSession, root: str) -> DataFrame:
-    valid = _validated(spark, root, feature_table(spark, root)).filter(F.col("error").isNull())
-    return pairs.head_to_head_rates(valid, match_history(spark, root)).select(
+    h = stored_history(spark, root)
+    valid = _validated(spark, root, feature_table(spark, root, history=h)).filter(F.col("error").isNull())
+    return pairs.head_to_head_rates(valid, h).select(
         "request_id", "meetings", "h2h_home_win_rate")
 
 
 def score_fixtures(spark: SparkSession, root: str) -> DataFrame:
     """Score every fixture request with the stored model (trained first if absent)."""
     store = _trained_store(spark, root)
-    ft = feature_table(spark, root)
+    h = stored_history(spark, root)
+    ft = feature_table(spark, root, history=h)
     health = build_squad_health(spark, root)
     validated = _validated(spark, root, ft)
     dictionary = spark.read.parquet(f"{store}/dictionary")
     model = training.OutcomeModel.load(f"{store}/model")
     valid = validated.filter(F.col("error").isNull())
-    inputs = scoring.fixture_features(valid, ft, match_history(spark, root), health, dictionary)
+    inputs = scoring.fixture_features(valid, ft, h, health, dictionary)
     scored = model.transform(inputs.select("request_id", "features"))
     return scoring.score_table(validated, scored, scoring.latest_team_state(ft), health)

@@ -9,8 +9,11 @@ invents a machine-local folder.
 from __future__ import annotations
 
 import hashlib
+import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -24,18 +27,53 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory; a local session gets its own.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``; only a
+    ``local`` master (one machine) may fall back to a fresh private folder.
+    """
+    found = checkpoint_dir(spark)
+    if found:
+        return found
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    folder = tempfile.mkdtemp(prefix="pitchside-checkpoints-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return checkpoint_dir(spark) or folder
+
+
 def storage_root(spark: SparkSession) -> str:
     explicit = spark.conf.get("spark.pitchside.store", None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "no storage location: set spark.pitchside.store or spark.checkpoint.dir")
-    return base.rstrip("/") + "/pitchside"
+    return ensure_checkpoint_dir(spark).rstrip("/") + "/pitchside"
 
 
 def dataset_store(spark: SparkSession, data_root: str) -> str:
     """Storage folder for state derived from one input folder."""
     tag = hashlib.sha1(data_root.rstrip("/").encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/{tag}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    With a checkpoint directory (the shared folder of the cluster) the rows
+    are written there as a Parquet table and read back: the plan runs once,
+    a lost executor never forces the upstream plan to be recomputed, and
+    later readers get column pruning, filter pushdown and true size
+    statistics (which let adaptive execution choose broadcasts safely).
+    Without one the rows are persisted in memory and on local disk.
+    """
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if base is None and spark.sparkContext.master.startswith("local"):
+        base = ensure_checkpoint_dir(spark)
+    if base:
+        path = f"{base.rstrip('/')}/pitchside-tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
