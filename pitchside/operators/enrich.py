@@ -17,12 +17,13 @@ from pitchside.functions.names import alias_map, canonicalize
 from pitchside.functions.paths import league_of
 
 KEY = ["league", "Date", "HomeTeam", "AwayTeam"]
-DAY_OFFSETS = F.array(F.lit(-1), F.lit(0), F.lit(1))
+DAY_OFFSETS = (-1, 0, 1)
 
 
 def serving_days(date):
     """The match days a log row dated ``date`` can serve: the day itself and either side."""
-    return F.explode(F.transform(DAY_OFFSETS, lambda offset: F.date_add(date, offset)))
+    offsets = F.array(*[F.lit(o) for o in DAY_OFFSETS])
+    return F.explode(F.transform(offsets, lambda offset: F.date_add(date, offset)))
 
 
 def mapped_pressing_log(log: DataFrame, aliases: DataFrame) -> DataFrame:
