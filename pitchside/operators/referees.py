@@ -4,9 +4,9 @@ A referee's history is not bounded by the calendar: the placeholder
 'Unknown' can cover a large share of all matches.  Windows partitioned by
 referee would send that whole history to one task, so positions are built
 from per-day counts (one row per referee and date) and the exponential
-averages run over fixed-size chunks of each referee's sequence.  Each chunk
-carries the last K rows of the previous chunk as context, which is all a
-bounded-history EMA needs.
+averages run as running sums over fixed-size chunks of each referee's
+sequence, each chunk carrying the last K rows of the previous one as
+context (see :func:`pitchside.functions.ema.with_chunked_emas`).
 """
 
 from __future__ import annotations
@@ -14,11 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.ema import history_rows, lagged_emas
+from pitchside.functions.ema import with_chunked_emas
 
 REFEREE_SPAN = 20
 KEY = ["league", "Date", "HomeTeam", "AwayTeam"]
-CHUNK_ROWS = 4096
 
 
 def cards_expr() -> Column:
@@ -64,28 +63,6 @@ def referee_positions(matches: DataFrame) -> DataFrame:
             .drop("_n_before", "_hw_before"))
 
 
-def chunked_lagged_emas(seq: DataFrame, group: str, values: dict[str, Column], span: float,
-                        chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Lagged EMAs over a sequence with precomputed 0-based ``pos`` per ``group``.
-
-    Rows are split into chunks of ``chunk_rows`` positions; the last K rows of
-    each chunk are copied into the next as context, so every window partition
-    holds at most chunk_rows + K rows however large the group is.
-    """
-    k = history_rows(span)
-    size = max(chunk_rows, 2 * k)
-    chunk = F.floor(F.col("pos") / size)
-    tail = (F.col("pos") % size) >= (size - k)
-    copies = F.when(tail, F.array(F.struct(chunk.alias("c"), F.lit(True).alias("own")),
-                                  F.struct((chunk + 1).alias("c"), F.lit(False).alias("own"))))
-    copies = F.coalesce(copies, F.array(F.struct(chunk.alias("c"), F.lit(True).alias("own"))))
-    spread = seq.withColumn("_copy", F.explode(copies)).select("*", "_copy.c", "_copy.own").drop("_copy")
-    w = Window.partitionBy(group, "c").orderBy("pos")
-    emas = lagged_emas(w, values, span)
-    out = spread.withColumn("_ema", emas).filter(F.col("own"))
-    return out.select("*", *[F.col(f"_ema.{n}").alias(n) for n in values]).drop("_ema", "c", "own")
-
-
 def referee_figures(matches: DataFrame) -> DataFrame:
     """Per refereed match: card and foul EMAs (span 20) and earlier home-win share.
 
@@ -93,8 +70,8 @@ def referee_figures(matches: DataFrame) -> DataFrame:
     and are absent.  Apply :func:`with_fallbacks` after joining.
     """
     seq = referee_positions(matches)
-    emas = chunked_lagged_emas(seq, "Referee", {"ema_cards": F.col("cards"),
-                                                "ema_fouls": F.col("fouls")}, REFEREE_SPAN)
+    emas = with_chunked_emas(seq, ["Referee"], "pos", [("ema_cards", F.col("cards"), REFEREE_SPAN),
+                                                       ("ema_fouls", F.col("fouls"), REFEREE_SPAN)])
     emas = emas.withColumn("hw_rate", F.when(F.col("pos") > 0,
                                              F.col("earlier_home_wins") / F.col("pos")))
     return emas.select(*KEY, "ema_cards", "ema_fouls", "hw_rate")

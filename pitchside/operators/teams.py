@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.ema import lagged_emas
+from pitchside.functions.ema import with_chunked_emas
 
 TEAM_KEY = ["league", "Date", "team", "opponent", "is_home"]
 FORM_SPAN = 5
@@ -92,17 +92,16 @@ def team_order() -> Window:
 def with_team_form(rows: DataFrame) -> DataFrame:
     """Add the 13 span-5 form EMAs and the 2 span-10 reliability EMAs.
 
-    Both EMA families share one partitioning and ordering, so the plan has
-    a single Exchange and a single Sort for all 15 series.
+    A club's rows are numbered once in match order; all 15 series then run
+    as running sums over one chunked layout (see
+    :func:`pitchside.functions.ema.with_chunked_emas`), so the work per row
+    is constant and no partition grows with a club's history.
     """
     rows = with_xg_tilt(rows)
-    w = team_order()
-    form = lagged_emas(w, {k: F.col(v) for k, v in FORM_SERIES.items()}, FORM_SPAN)
-    rel = lagged_emas(w, {k: F.col(v).cast("int") for k, v in RELIABILITY_SERIES.items()},
-                      RELIABILITY_SPAN)
-    rows = rows.withColumn("_form", form).withColumn("_rel", rel)
-    return rows.select("*", *[F.col(f"_form.{k}").alias(k) for k in FORM_SERIES],
-                       *[F.col(f"_rel.{k}").alias(k) for k in RELIABILITY_SERIES]).drop("_form", "_rel")
+    seq = rows.withColumn("_pos", F.row_number().over(team_order()) - 1)
+    series = ([(k, F.col(v), FORM_SPAN) for k, v in FORM_SERIES.items()]
+              + [(k, F.col(v).cast("int"), RELIABILITY_SPAN) for k, v in RELIABILITY_SERIES.items()])
+    return with_chunked_emas(seq, ["team"], "_pos", series).drop("_pos")
 
 
 def rest_days_expr() -> Column:

@@ -49,22 +49,49 @@ def rows_of(df: pd.DataFrame, columns: list[str], places: int = 6) -> list[tuple
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def differences(spark_df: pd.DataFrame, duck_df: pd.DataFrame, places: int = 6, show: int = 5) -> list[str]:
-    """Human-readable differences; empty when the two agree."""
-    problems = []
-    if list(spark_df.columns) != list(duck_df.columns):
-        missing = [c for c in spark_df.columns if c not in duck_df.columns]
-        if missing:
-            return [f"columns differ: spark {list(spark_df.columns)} duckdb {list(duck_df.columns)}"]
+def _close(x, y, tol: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=tol, abs_tol=tol)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    return x == y
+
+
+def differences(spark_df: pd.DataFrame, duck_df: pd.DataFrame, tol: float = 1e-9, show: int = 5) -> list[str]:
+    """Human-readable differences; empty when the two agree.
+
+    Rows are matched as multisets: exactly on their non-float values, and
+    floats within ``tol`` (relative or absolute).
+    """
     cols = list(spark_df.columns)
-    a, b = rows_of(spark_df, cols, places), rows_of(duck_df, cols, places)
+    missing = [c for c in cols if c not in duck_df.columns]
+    if missing or len(cols) != len(duck_df.columns):
+        return [f"columns differ: spark {cols} duckdb {list(duck_df.columns)}"]
+    a, b = rows_of(spark_df, cols, 12), rows_of(duck_df, cols, 12)
+    problems = []
     if len(a) != len(b):
         problems.append(f"row counts differ: spark {len(a)} duckdb {len(b)}")
-    sa, sb = pd.Series(a).value_counts(), pd.Series(b).value_counts()
-    only_a = [r for r in sa.index if sb.get(r, 0) < sa[r]]
-    only_b = [r for r in sb.index if sa.get(r, 0) < sb[r]]
+
+    def exact_part(r):
+        return tuple(x for x in r if not isinstance(x, float))
+
+    def coarse(r):
+        return tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in r)
+
+    groups: dict = {}
+    for r in b:
+        groups.setdefault(exact_part(r), []).append(r)
+    only_a = []
+    for r in a:
+        candidates = groups.get(exact_part(r), [])
+        hit = next((i for i, c in enumerate(candidates) if _close(r, c, tol)), None)
+        if hit is None:
+            only_a.append(r)
+        else:
+            candidates.pop(hit)
+    only_b = [r for rest in groups.values() for r in rest]
     if only_a or only_b:
         problems.append(f"{len(only_a)} rows only in spark, {len(only_b)} only in duckdb; columns {cols}")
-        problems += [f"  spark : {r}" for r in only_a[:show]]
-        problems += [f"  duckdb: {r}" for r in only_b[:show]]
+        problems += [f"  spark : {r}" for r in sorted(only_a, key=coarse)[:show]]
+        problems += [f"  duckdb: {r}" for r in sorted(only_b, key=coarse)[:show]]
     return problems
