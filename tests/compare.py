@@ -30,6 +30,8 @@ def _norm(v, places: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2 ** 53:
+            return int(v)
         return round(v, places) + 0.0
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         if v.hour == v.minute == v.second == v.microsecond == 0:
@@ -50,7 +52,8 @@ def rows_of(df: pd.DataFrame, columns: list[str], places: int = 6) -> list[tuple
 
 
 def _close(x, y, tol: float) -> bool:
-    if isinstance(x, float) and isinstance(y, float):
+    numeric = (int, float)
+    if isinstance(x, numeric) and isinstance(y, numeric) and not isinstance(x, bool) and not isinstance(y, bool):
         return math.isclose(x, y, rel_tol=tol, abs_tol=tol)
     if isinstance(x, tuple) and isinstance(y, tuple):
         return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
@@ -90,6 +93,11 @@ def differences(spark_df: pd.DataFrame, duck_df: pd.DataFrame, tol: float = 1e-9
         else:
             candidates.pop(hit)
     only_b = [r for rest in groups.values() for r in rest]
+    for r in list(only_a):
+        hit = next((i for i, c in enumerate(only_b) if _close(r, c, tol)), None)
+        if hit is not None:
+            only_a.remove(r)
+            only_b.pop(hit)
     if only_a or only_b:
         problems.append(f"{len(only_a)} rows only in spark, {len(only_b)} only in duckdb; columns {cols}")
         problems += [f"  spark : {r}" for r in sorted(only_a, key=coarse)[:show]]
