@@ -30,10 +30,20 @@ def club_of(path: str = "source_file") -> Column:
     return nfc(path_segment(path, 2))
 
 
+def with_club(rows: DataFrame) -> DataFrame:
+    """Add ``_club``: the NFC club folder of each line's ``source_file``.
+
+    The normaliser runs once per distinct squad file (one per club), not
+    once per line; the per-file table is bounded by the number of clubs.
+    """
+    files = rows.select("source_file").distinct().withColumn("_club", club_of())
+    return rows.join(files, "source_file", "left")
+
+
 def clean_roster_values(rows: DataFrame) -> DataFrame:
     """Typed appearances, goal, assist and card counts, injuries and euro value."""
-    return rows.select(
-        "source_file", "line_no", club_of().alias("team"), F.col("Player").alias("player"),
+    return with_club(rows).select(
+        "source_file", "line_no", F.col("_club").alias("team"), F.col("Player").alias("player"),
         int_or_zero("Appearances").alias("appearances"),
         int_or_zero("Goals_Scored").alias("goals"), int_or_zero("Ast").alias("assists"),
         int_or_zero("G_PK").alias("np_goals"), int_or_zero("CrdY").alias("yellows"),
@@ -51,8 +61,8 @@ def ingest_rosters(rows: DataFrame) -> DataFrame:
 
 def _with_raw(rows: DataFrame) -> DataFrame:
     """Typed columns and raw injury fields in one projection (no self-join)."""
-    return rows.select(
-        "source_file", "line_no", club_of().alias("team"), F.col("Player").alias("player"),
+    return with_club(rows).select(
+        "source_file", "line_no", F.col("_club").alias("team"), F.col("Player").alias("player"),
         int_or_zero("Appearances").alias("appearances"),
         int_or_zero("Goals_Scored").alias("goals"), int_or_zero("Ast").alias("assists"),
         int_or_zero("G_PK").alias("np_goals"), int_or_zero("CrdY").alias("yellows"),
@@ -131,8 +141,8 @@ def health_tier(health: DataFrame) -> DataFrame:
 def roster_view(rows: DataFrame) -> DataFrame:
     """Squad lines with the squad page's display defaults."""
     zero = F.lit(0)
-    return rows.select(
-        club_of().alias("team"), "Player",
+    return with_club(rows).select(
+        F.col("_club").alias("team"), "Player",
         F.coalesce("Appearances", F.lit(NOT_USED)).alias("Appearances"),
         F.coalesce("Goals_Scored", zero).alias("Goals_Scored"),
         F.coalesce("Injuries", F.lit("0")).alias("Injuries"),

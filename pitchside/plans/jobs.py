@@ -54,7 +54,7 @@ def referee_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_inputs(spark: SparkSession, root: str, as_of: dt.date | str = squads.DEFAULT_AS_OF):
-    players = player_table(spark, root)
+    players = materialize(player_table(spark, root))
     offense = leaderboards.offense_index(board_table(spark, root))
     return features.club_dimensions(players, offense, as_of)
 
