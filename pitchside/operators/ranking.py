@@ -4,7 +4,9 @@ A window without PARTITION BY moves a whole table into one task.  Instead
 rows are range-partitioned on the ordering, numbered inside each partition,
 and shifted by the row counts of all earlier partitions.  The offsets table
 has one row per partition, so its broadcast is bounded by the partition
-count, not by the data.
+count, not by the data.  Range bounds come from sampling, so the numbered
+table is materialized once: counting and numbering must see the same
+partitioning.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.sources.storage import materialize
+
 _POSITION_BITS = 33
 
 
@@ -24,8 +28,8 @@ def global_rank(df: DataFrame, order: list[Column], partitions: int | None = Non
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                         .withColumn("_mid", F.monotonically_increasing_id()))
     pid = F.shiftrightunsigned(F.col("_mid"), _POSITION_BITS)
     pos = F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1)
     counts = ranged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))

@@ -2,7 +2,8 @@
 
 from pitchside.operators.matches_sql import MERGED_CTE
 
-REFEREE_CTE = MERGED_CTE + r""",
+# Referee history over the merged matches (follows MERGED_CTE).
+REFEREE_PART = r""",
 rv AS (
   SELECT league, "Date", "HomeTeam", "AwayTeam", "Referee",
     (coalesce("HY", 0) + coalesce("AY", 0) + coalesce("HR", 0) + coalesce("AR", 0))::DOUBLE AS cards,
@@ -22,6 +23,8 @@ hist AS (
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )"""
 
+REFEREE_CTE = MERGED_CTE + REFEREE_PART
+
 REFEREE_GLOBAL_MEANS = "WITH " + REFEREE_CTE + "\nSELECT * FROM means\n"
 
 REFEREE_FORM_EMA = "WITH " + REFEREE_CTE + r"""

@@ -3,7 +3,7 @@
 AS_OF = "DATE '2026-06-15'"
 
 PLAYERS_CTE = r"""
-typed AS (
+ptyped AS (
   SELECT source_file, line_no, nfc_normalize(split_part(source_file, '/', 3)) AS team, "Player" AS player,
     coalesce(TRY_CAST("Appearances" AS INTEGER), 0) AS appearances,
     coalesce("Goals_Scored", 0) AS goals, coalesce("Ast", 0) AS assists, coalesce("G_PK", 0) AS np_goals,
@@ -16,7 +16,7 @@ typed AS (
   FROM (SELECT *, trim(lower(replace("Market_Value", '€', ''))) AS v FROM roster_rows)
 ),
 flagged AS (
-  SELECT typed.*,
+  SELECT ptyped.*,
     coalesce(injuries <> 0 AND expected_return IS NOT NULL AND trim(expected_return) <> ''
       AND trim(expected_return) <> 'N/A'
       AND (lower(trim(expected_return)) = 'unknown'
@@ -25,7 +25,7 @@ flagged AS (
            OR CASE WHEN regexp_matches(trim(expected_return), '^\d{2}/\d{2}/\d{4}$')
                    THEN try_strptime(trim(expected_return), '%d/%m/%Y')::DATE END > """ + AS_OF + r"""), false)
       AS injured
-  FROM typed
+  FROM ptyped
 ),
 health AS (
   SELECT team AS "Team", sum(appearances)::BIGINT AS "Total_Apps",
@@ -42,18 +42,18 @@ health AS (
 
 CLEAN_ROSTER_VALUES = "WITH " + PLAYERS_CTE + r"""
 SELECT source_file, line_no, team, player, appearances, goals, assists, np_goals, yellows, reds, injuries, value
-FROM typed
+FROM ptyped
 """
 
 INGEST_ROSTERS = "WITH " + PLAYERS_CTE + r"""
 SELECT team, player, appearances, goals, assists, np_goals, yellows, reds, injuries, missed_games,
        day_injured, expected_return, value, source_file, line_no
-FROM typed
+FROM ptyped
 """
 
 FLAG_INJURIES = "WITH " + PLAYERS_CTE + "\nSELECT source_file, line_no, injured FROM flagged\n"
 
-SQUAD_VALUE = "WITH " + PLAYERS_CTE + "\nSELECT team, sum(value) AS total_value FROM typed GROUP BY team\n"
+SQUAD_VALUE = "WITH " + PLAYERS_CTE + "\nSELECT team, sum(value) AS total_value FROM ptyped GROUP BY team\n"
 
 BUILD_SQUAD_HEALTH = "WITH " + PLAYERS_CTE + "\nSELECT * FROM health\n"
 
@@ -89,8 +89,8 @@ win AS (
   FROM roster_edits GROUP BY ALL
 ),
 firsts AS (
-  SELECT typed.*, row_number() OVER (PARTITION BY team, player ORDER BY source_file, line_no) = 1 AS first
-  FROM typed
+  SELECT ptyped.*, row_number() OVER (PARTITION BY team, player ORDER BY source_file, line_no) = 1 AS first
+  FROM ptyped
 )
 SELECT source_file, line_no, f.team, f.player,
   CASE WHEN first AND w.e IS NOT NULL THEN coalesce(w.e.i, 0) ELSE injuries END AS injuries,

@@ -2,8 +2,8 @@
 
 from pitchside.operators.matches_sql import MERGED_CTE
 
-# Two rows per merged match, filled as the feature table reads them.
-TEAM_ROWS_CTE = MERGED_CTE + r""",
+# Two rows per merged match, filled as the feature table reads them (follows MERGED_CTE).
+TEAM_ROWS_PART = r""",
 sides AS (
   SELECT league, "Date", "HomeTeam" AS team, "AwayTeam" AS opponent, true AS is_home,
          "FTHG" AS gf, "FTAG" AS ga, "HS" AS shots, "HST" AS sot, "HC" AS corners,
@@ -30,6 +30,8 @@ trx AS (
   FROM tr
 )"""
 
+TEAM_ROWS_CTE = MERGED_CTE + TEAM_ROWS_PART
+
 TEAM_MATCH_ROWS = "WITH " + TEAM_ROWS_CTE + "\nSELECT * FROM tr\n"
 
 XG_PROXY = "WITH " + TEAM_ROWS_CTE + '\nSELECT league, "Date", team, opponent, is_home, xg FROM trx\n'
@@ -45,13 +47,15 @@ def _ema(value: str, span: int, name: str) -> str:
             f"list_reduce({hist}, lambda acc, x: {1 - a!r} * acc + {a!r} * x) END AS {name}")
 
 
-TEAM_FORM_EMA = "WITH " + TEAM_ROWS_CTE + "\nSELECT league, \"Date\", team, opponent, is_home,\n  " + ",\n  ".join(
-    _ema(v, 5, n) for v, n in [
-        ("points", "ema_points"), ("gf", "ema_gs"), ("ga", "ema_gc"), ("goal_diff", "ema_goal_diff"),
-        ("shots", "ema_shots"), ("sot", "ema_sot"), ("corners", "ema_corners"),
-        ("shots_against", "ema_shots_conceded"), ("sot_against", "ema_sot_conceded"),
-        ("corners_against", "ema_corners_conceded"), ("xg", "ema_xg_created"),
-        ("tilt", "ema_field_tilt"), ("ppda", "ema_ppda")]) + "\nFROM trx\n"
+FORM_SERIES = [
+    ("points", "ema_points"), ("gf", "ema_gs"), ("ga", "ema_gc"), ("goal_diff", "ema_goal_diff"),
+    ("shots", "ema_shots"), ("sot", "ema_sot"), ("corners", "ema_corners"),
+    ("shots_against", "ema_shots_conceded"), ("sot_against", "ema_sot_conceded"),
+    ("corners_against", "ema_corners_conceded"), ("xg", "ema_xg_created"),
+    ("tilt", "ema_field_tilt"), ("ppda", "ema_ppda")]
+
+TEAM_FORM_EMA = ("WITH " + TEAM_ROWS_CTE + "\nSELECT league, \"Date\", team, opponent, is_home,\n  "
+                 + ",\n  ".join(_ema(v, 5, n) for v, n in FORM_SERIES) + "\nFROM trx\n")
 
 TEAM_RELIABILITY_EMA = ("WITH " + TEAM_ROWS_CTE + "\nSELECT league, \"Date\", team, opponent, is_home,\n  "
                         + _ema("clean_sheet::INTEGER", 10, "clean_sheet_rate") + ",\n  "
