@@ -191,3 +191,26 @@ SELECT actual::INTEGER AS actual, support::BIGINT AS support, correct::BIGINT AS
   CASE WHEN support = 0 THEN 0.0 ELSE correct / support END AS accuracy
 FROM per
 """)
+
+EXPANDING_FOLDS = FEATURES_CTE + r""",
+franked AS (SELECT (row_number() OVER (ORDER BY "Date", "HomeTeam", "AwayTeam", league) - 1)::BIGINT AS rank,
+  count(*) OVER () AS n FROM ft),
+train AS (SELECT rank, count(*) OVER () AS m FROM franked WHERE rank < floor(0.8 * n)),
+folds AS (SELECT unnest([0, 1, 2]) AS fold),
+bounds AS (SELECT fold, rank, m - (3 - fold) * (m // 4) AS lo, m - (2 - fold) * (m // 4) AS hi
+           FROM train CROSS JOIN folds)
+SELECT fold::INTEGER AS fold, rank, CASE WHEN rank < lo THEN 'train' ELSE 'validate' END AS role
+FROM bounds WHERE rank < hi
+"""
+
+ENCODE_CATEGORIES = FEATURES_CTE + r""",
+firsts AS (
+  SELECT 'home' AS field, "HomeTeam" AS value, min(struct_pack(d := "Date", h := "HomeTeam", a := "AwayTeam", l := league)) AS f
+  FROM ft GROUP BY "HomeTeam"
+  UNION ALL
+  SELECT 'away', "AwayTeam", min(struct_pack(d := "Date", h := "HomeTeam", a := "AwayTeam", l := league)) FROM ft GROUP BY "AwayTeam"
+  UNION ALL
+  SELECT 'referee', "Referee", min(struct_pack(d := "Date", h := "HomeTeam", a := "AwayTeam", l := league)) FROM ft GROUP BY "Referee"
+)
+SELECT field, value, (row_number() OVER (PARTITION BY field ORDER BY f) - 1)::INTEGER AS code FROM firsts
+"""
