@@ -214,3 +214,58 @@ firsts AS (
 )
 SELECT field, value, (row_number() OVER (PARTITION BY field ORDER BY f) - 1)::INTEGER AS code FROM firsts
 """
+
+ATTACH_TEAM_FORM = FEATURES_CTE + r"""
+SELECT league, "Date", "HomeTeam", "AwayTeam", "Home_EMA_Points" AS home_ema_points,
+  "Away_EMA_Points" AS away_ema_points, "Home_EMA_xG_Created" AS home_ema_xg_created,
+  "Away_EMA_xG_Created" AS away_ema_xg_created, "Home_EMA_xG_Conceded" AS home_ema_xg_conceded,
+  "Away_EMA_xG_Conceded" AS away_ema_xg_conceded, "Home_Clean_Sheet_Rate" AS home_clean_sheet_rate,
+  "Away_Clean_Sheet_Rate" AS away_clean_sheet_rate, "Home_Days_Rest" AS home_days_rest,
+  "Away_Days_Rest" AS away_days_rest
+FROM assembled
+"""
+
+ATTACH_CLUB_CONTEXT = FEATURES_CTE + r"""
+SELECT league, "Date", "HomeTeam", "AwayTeam", "Home_Expected_Offense" AS home_expected_offense,
+  "Away_Expected_Offense" AS away_expected_offense, "Home_Squad_Value" AS home_squad_value,
+  "Away_Squad_Value" AS away_squad_value, "Home_Missing_Impact_Pct"::DOUBLE AS home_missing_impact_pct,
+  "Away_Missing_Impact_Pct"::DOUBLE AS away_missing_impact_pct
+FROM assembled
+"""
+
+REQUESTS_CTE = FEATURES_CTE + r""",
+any_alias AS (SELECT spelling, min(canonical) AS c FROM team_aliases WHERE source = 'matches' GROUP BY spelling),
+known AS (SELECT "HomeTeam" AS team FROM ft UNION SELECT "AwayTeam" FROM ft),
+req AS (
+  SELECT r.*, coalesce(ha.c, trim(r.home_team)) AS home, coalesce(aa.c, trim(r.away_team)) AS away
+  FROM fixture_requests r
+  LEFT JOIN any_alias ha ON ha.spelling = trim(r.home_team)
+  LEFT JOIN any_alias aa ON aa.spelling = trim(r.away_team)
+),
+validated AS (
+  SELECT request_id, home AS home_team, away AS away_team,
+    coalesce(home_rest_days, 6)::INTEGER AS home_rest_days, coalesce(away_rest_days, 6)::INTEGER AS away_rest_days,
+    coalesce(b365h, 2.0) AS b365h, coalesce(b365d, 3.0) AS b365d, coalesce(b365a, 3.0) AS b365a,
+    coalesce(referee, 'Unknown') AS referee,
+    CASE WHEN home IS NULL OR home = '' OR away IS NULL OR away = '' THEN 'missing team'
+         WHEN home = away THEN 'same team'
+         WHEN home NOT IN (SELECT team FROM known) OR away NOT IN (SELECT team FROM known) THEN 'unknown team'
+    END AS error
+  FROM req
+)"""
+
+VALIDATE_FIXTURES = REQUESTS_CTE + "\nSELECT * FROM validated\n"
+
+HEAD_TO_HEAD_RATES = REQUESTS_CTE + r""",
+met AS (
+  SELECT v.request_id, count(h.league) AS meetings,
+    count(*) FILTER (WHERE (h."HomeTeam" = v.home_team AND h."FTHG" > h."FTAG")
+                        OR (h."AwayTeam" = v.home_team AND h."FTAG" > h."FTHG")) AS wins
+  FROM validated v LEFT JOIN h ON least(h."HomeTeam", h."AwayTeam") = least(v.home_team, v.away_team)
+    AND greatest(h."HomeTeam", h."AwayTeam") = greatest(v.home_team, v.away_team)
+  WHERE v.error IS NULL GROUP BY v.request_id
+)
+SELECT request_id, meetings::BIGINT AS meetings,
+  CASE WHEN meetings = 0 THEN 0.5 ELSE wins / meetings END AS h2h_home_win_rate
+FROM met
+"""
