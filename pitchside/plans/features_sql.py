@@ -269,3 +269,17 @@ SELECT request_id, meetings::BIGINT AS meetings,
   CASE WHEN meetings = 0 THEN 0.5 ELSE wins / meetings END AS h2h_home_win_rate
 FROM met
 """
+
+LATEST_REFEREE_STATE = FEATURES_CTE + r""",
+last_ref AS (
+  SELECT "Referee" AS referee, "Ref_Avg_Cards" AS c, "Ref_Avg_Fouls" AS f, "Ref_Home_Win_Rate" AS w,
+    row_number() OVER (PARTITION BY "Referee" ORDER BY "Date" DESC, "HomeTeam" DESC, "AwayTeam" DESC, league DESC) AS rn
+  FROM ft
+),
+ref_means AS (SELECT avg("Ref_Avg_Cards") AS c, avg("Ref_Avg_Fouls") AS f, avg("Ref_Home_Win_Rate") AS w FROM ft)
+SELECT r.request_id, coalesce(r.referee, 'Unknown') AS referee,
+  coalesce(l.c, m.c) AS ref_avg_cards, coalesce(l.f, m.f) AS ref_avg_fouls, coalesce(l.w, m.w) AS ref_home_win_rate
+FROM fixture_requests r
+LEFT JOIN last_ref l ON l.referee = coalesce(r.referee, 'Unknown') AND l.rn = 1
+CROSS JOIN ref_means m
+"""
