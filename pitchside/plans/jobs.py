@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.paths import league_of, season_from_path, source_kind
 from pitchside.operators import enrich, leaderboards, matches, pairs, referees, squads, teams
-from pitchside.plans import features
+from pitchside.plans import features, scoring, training
 from pitchside.sources.pressing import PRESSING_LOG_COLUMNS, flatten_pressing_payloads
-from pitchside.sources.storage import materialize
+from pitchside.sources.sinks import table_exists
+from pitchside.sources.storage import dataset_store, materialize
 from pitchside.sources.tables import Landed
 
 KEY = ["league", "Date", "HomeTeam", "AwayTeam"]
@@ -342,9 +343,6 @@ def reconcile_team_names(spark: SparkSession, root: str) -> DataFrame:
 # under the storage root (see pitchside.sources.storage); jobs that only
 # read a model load it from there instead of refitting.
 
-from pitchside.plans import scoring, training  # noqa: E402
-from pitchside.sources.sinks import table_exists  # noqa: E402
-from pitchside.sources.storage import dataset_store  # noqa: E402
 
 # A small grid for routine tuning runs; the full 324-point product is
 # training.FULL_GRID and can be passed explicitly.
