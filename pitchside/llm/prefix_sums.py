@@ -25,9 +25,9 @@ def running_total(df: DataFrame, keys: list[str], bucket: str, order: list[Colum
     parts = df.groupBy(*keys, bucket).agg(F.sum(value).alias("_sum"))
     window = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(*before)
     parts = parts.select(*[F.col(k).alias(f"_p{i}") for i, k in enumerate([*keys, bucket])],
-                         F.coalesce(F.sum("_sum").over(window), F.lit(0)).alias("_start"))
+                         F.coalesce(F.sum("_sum").over(window), F.lit(0)).alias("_before_part"))
     same = [F.col(k).eqNullSafe(F.col(f"_p{i}")) for i, k in enumerate([*keys, bucket])]
     inside = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(*before)
     return (df.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
-            .join(parts, same).withColumn(name, F.col("_start") + F.col("_inside"))
-            .drop("_inside", "_start", *[f"_p{i}" for i in range(len(keys) + 1)]))
+            .join(parts, same).withColumn(name, F.col("_before_part") + F.col("_inside"))
+            .drop("_inside", "_before_part", *[f"_p{i}" for i in range(len(keys) + 1)]))
