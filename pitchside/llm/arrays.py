@@ -111,3 +111,12 @@ def signed(x: np.ndarray) -> np.ndarray:
 def nested(values: np.ndarray, ranges: np.ndarray) -> pa.Array:
     """One list for each text from joined values and the ranges of the texts."""
     return pa.ListArray.from_arrays(pa.array(ranges.astype(np.int32)), pa.array(values))
+
+
+def padded(data: np.ndarray, bounds: np.ndarray, pad: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes with ``width`` pads before each text and after the last, and where each text starts."""
+    texts = len(bounds) - 1
+    out = np.full(len(data) + width * (texts + 1), pad, np.uint8)
+    starts = bounds[:-1] + width * np.arange(1, texts + 1)
+    out[np.arange(len(data)) + np.repeat(width * np.arange(1, texts + 1), np.diff(bounds))] = data
+    return out, starts
