@@ -10,7 +10,7 @@ counted.  The summed minima of two points bound the overlap of the sets.  In
 a block, an R-tree over the points finds the pairs that the bound allows, and
 the sets of these pairs are compared exactly.  Before that, each class is
 compared with the first one of its blocks; blocks whose classes are then all
-in one component need no tree.  Large blocks are cut into parts that meet in
+in one component need no tree.  Classes too far apart in size never meet.  Large blocks are cut into parts that meet in
 pairs.
 
 Null texts and texts without words have no n-grams and are linked with
@@ -38,7 +38,7 @@ PERCENT = 80
 GROUPS = 64
 #: Documents, about, in which common n-grams are looked for, and how many of these are kept.
 SAMPLE_ROWS = 10_000
-COMMON = 100_000
+COMMON = 1_000_000
 #: Points in a leaf of the tree, and classes of a block that one task compares.
 LEAF = 32
 PART = 2000
@@ -58,7 +58,7 @@ def _digest(found: np.ndarray) -> bytes:
 
 
 def _common(docs: DataFrame, words: int) -> np.ndarray:
-    """The n-grams that most documents of a sample share."""
+    """The n-grams that most documents of a sample share, sorted; never empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,8 +68,8 @@ def _common(docs: DataFrame, words: int) -> np.ndarray:
 
     share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
     counted = docs.select("text").sample(share, 7).mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    top = counted.where("n >= 5").orderBy(F.desc("n"), "gram").limit(COMMON).toPandas()
-    return np.sort(top["gram"].to_numpy(np.int64).view(np.uint64))
+    top = counted.where("n > 1").orderBy(F.desc("n"), "gram").limit(COMMON).toPandas()
+    return np.sort(np.append(top["gram"].to_numpy(np.int64).view(np.uint64), np.uint64(0)))
 
 
 def _points(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -81,11 +81,9 @@ def _points(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for part, sets in ngram_sets(batch, "text", words):
                 firsts, points = [], []
                 for found in sets:
-                    rare = found[~np.isin(found, common.value, assume_unique=True)] if len(common.value) else found
                     need = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-                    if len(rare) < need:
-                        rare = np.concatenate([rare, np.setdiff1d(found, rare, True)])
-                    firsts.append(rare[:need])
+                    late = common.value[np.searchsorted(common.value[:-1], found)] == found
+                    firsts.append(np.concatenate([found[~late], found[late]])[:need])
                     points.append(np.bincount((found >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS).astype("<u4").tobytes())
                 ranges = np.concatenate([[0], np.cumsum([len(f) for f in firsts])])
                 yield pa.RecordBatch.from_arrays(
@@ -96,6 +94,25 @@ def _points(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, digest binary, n_shingles bigint, firsts array<bigint>, point binary")
 
 
+def _allowed(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes and summed minima allow the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, GROUPS) for c in (2, 3))
+            fits = np.minimum(left, right).sum(1, dtype=np.int64) * (100 + percent) >= percent * (left.sum(1, dtype=np.int64) + right.sum(1, dtype=np.int64))
+            yield batch.select(["a", "b"]).filter(pa.array(fits))
+
+    for column in ("n_shingles", "point"):
+        for side in ("a", "b"):
+            pairs = pairs.join(classes.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+        if column == "n_shingles":
+            pairs = pairs.where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")).select("a", "b")
+    return pairs.select("a", "b", "point_a", "point_b").mapInArrow(run, "a bigint, b bigint")
+
+
 def _compare(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough."""
 
@@ -124,6 +141,8 @@ def allowed_pairs(points: np.ndarray, sizes: np.ndarray, component: np.ndarray,
     The tree has leaves of points that are near in size and in their largest
     coordinates, each with the maxima of its points; upper levels join leaves.
     """
+    if component.min() == component.max():
+        return
     order = np.lexsort((component, points.argmax(1), sizes))
     points, sizes, component = points[order], sizes[order], component[order]
     starts = np.arange(0, len(points), LEAF)
@@ -156,16 +175,32 @@ def _tree_pairs(blocks: DataFrame, percent: int) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")))
 
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        points = np.frombuffer(b"".join(block["point"]), "<u4").reshape(-1, GROUPS).astype(np.int64)
-        node = block["node"].to_numpy()
-        pairs = list(allowed_pairs(points, block["n_shingles"].to_numpy(), block["component"].to_numpy(), percent))
-        if not pairs:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        a, b = (node[np.concatenate(side)] for side in zip(*pairs))
+    def pairs_of(rows: pd.DataFrame, edges: np.ndarray) -> pd.DataFrame:
+        node, size, component = (rows[c].to_numpy(np.int64) for c in ("node", "n_shingles", "component"))
+        points = np.frombuffer(b"".join(rows["point"]), "<u4").reshape(-1, GROUPS).astype(np.int64)
+        found = [np.zeros((2, 0), np.int64)]
+        for begin, end in zip(edges[:-1], edges[1:]):
+            block = slice(begin, end)
+            for pair in allowed_pairs(points[block], size[block], component[block], percent):
+                found.append(node[block][np.stack(pair)])
+        a, b = np.concatenate(found, 1)
         return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
-    return dealt.groupBy("gram", "i", "j").applyInPandas(run, "a bigint, b bigint").distinct()
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Blocks are in order; the last one of a batch may go on in the next."""
+        held = None
+        for rows in batches:
+            rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
+            key = rows[["gram", "i", "j"]].to_numpy()
+            edges = np.flatnonzero(np.append(True, (key[1:] != key[:-1]).any(1)))
+            held = rows.iloc[edges[-1]:]
+            yield pairs_of(rows.iloc[:edges[-1]], edges)
+        if held is not None:
+            yield pairs_of(held, np.array([0, len(held)]))
+
+    keys = ["gram", "i", "j"]
+    ordered = dealt.select(*keys, "node", "component", "n_shingles", "point").repartition(*keys).sortWithinPartitions(*keys)
+    return ordered.mapInPandas(run, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_column: str = "doc_id",
@@ -180,17 +215,22 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     shared = each.groupBy("gram").agg(F.min("node").alias("first"), F.max("node").alias("_last")).where("first < _last").drop("_last")
     members = materialize(each.join(shared, "gram"))
 
-    stars = materialize(members.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
+    stars = members.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    stars = materialize(_allowed(stars, classes, percent))
     links = materialize(_compare(stars, classes, docs, words, percent))
     found = materialize(connected_components(links))
-    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    # the first class of a block has met all others; of blocks with the same classes one is enough
-    summed = placed.groupBy("gram").agg(
+    # similar sets are at most one level of size apart; they meet at the level of the larger one
+    level = F.floor(F.log("n_shingles") / float(np.log(100 / percent))) if percent < 100 else F.col("n_shingles")
+    placed = (members.join(found, "node", "left").join(classes.select("node", "n_shingles"), "node")
+              .select("gram", "node", F.coalesce("component", "node").alias("component"), F.explode(F.array(level, level + 1)).alias("level")))
+    # of blocks with the same classes one is enough
+    summed = placed.groupBy("gram", "level").agg(
         F.min("component").alias("_a"), F.max("component").alias("_b"), F.count(F.lit(1)).alias("n"),
         F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
-    open_blocks = summed.where("_a < _b and n > 2").groupBy("n", "x", "y").agg(F.min("gram").alias("gram")).select("gram")
-    blocks = placed.join(open_blocks, "gram").join(classes.select("node", "n_shingles", "point"), "node")
-    pairs = _tree_pairs(blocks.select("gram", "node", "component", "n_shingles", "point"), percent)
+    open_blocks = summed.where("_a < _b").groupBy("n", "x", "y").agg(F.min(F.struct("gram", "level")).alias("k")).select("k.*")
+    blocks = placed.join(open_blocks, ["gram", "level"])
+    blocks = blocks.select(F.xxhash64("gram", "level").alias("gram"), "node", "component")
+    pairs = _tree_pairs(materialize(blocks).join(classes.select("node", "n_shingles", "point"), "node"), percent)
     more = materialize(_compare(materialize(pairs.join(stars, ["a", "b"], "left_anti")), classes, docs, words, percent))
     if more.count():
         found = materialize(connected_components(links.unionByName(more)))
