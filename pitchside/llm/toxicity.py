@@ -26,7 +26,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from pitchside.llm.arrays import LOWER, mixed, padded, slices, span_hashes, word_spans
 
 #: Labelled texts of each kind that the model is fitted on, at most.
-TEXTS_PER_LABEL = 3000
+TEXTS_PER_LABEL = 1000
 BUCKETS = 1 << 18
 DIMENSIONS = 4
 GRAMS = (3, 4, 5)
