@@ -9,8 +9,8 @@ Every class is also a point: its n-grams, hashed into ``GROUPS`` groups, are
 counted.  The summed minima of two points bound the overlap of the sets.  In
 a block, an R-tree over the points finds the pairs that the bound allows, and
 the sets of these pairs are compared exactly.  Before that, each class is
-compared with the first one of its blocks; blocks whose classes are then all
-in one component need no tree.  Classes too far apart in size never meet.  Large blocks are cut into parts that meet in
+compared with two centres of each of its blocks; blocks whose classes are
+then all in one component need no tree.  Classes too far apart in size never meet.  Large blocks are cut into parts that meet in
 pairs.
 
 Null texts and texts without words have no n-grams and are linked with
@@ -212,10 +212,13 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("firsts").alias("firsts"),
         F.first("point").alias("point")).withColumn("node", F.monotonically_increasing_id()))
     each = classes.select("node", F.explode("firsts").alias("gram"))
-    shared = each.groupBy("gram").agg(F.min("node").alias("first"), F.max("node").alias("_last")).where("first < _last").drop("_last")
+    # two centres for each block: the first class, and one that differs from block to block
+    shared = (each.groupBy("gram").agg(F.min("node").alias("first"), F.max("node").alias("_last"),
+                                       F.min_by("node", F.xxhash64("node", "gram")).alias("other")).where("first < _last").drop("_last"))
     members = materialize(each.join(shared, "gram"))
 
-    stars = members.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    centres = members.select("node", F.explode(F.array("first", "other")).alias("centre")).where("node != centre")
+    stars = centres.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
     stars = materialize(_allowed(stars, classes, percent))
     links = materialize(_compare(stars, classes, docs, words, percent))
     found = materialize(connected_components(links))
