@@ -86,7 +86,7 @@ class Mix:
         order = list(self.sizes)
         wanted = [round(self.targets[s]) for s in order]
         self.block_words = block_words
-        self.slots = _slots(spark, [math.ceil(w / block_words) for w in wanted]) if order else None
+        self.slots = _slots(spark, [math.ceil(w / block_words) for w in wanted] or [0])
         rows = [(i, s, self.sizes[s], float(self.targets[s]), w) for i, (s, w) in enumerate(zip(order, wanted))]
         kinds = f"_number int, _name {dict(self.items.dtypes)['_source']}, source_size bigint, target double, _wanted bigint"
         sources = spark.createDataFrame(rows, kinds)
