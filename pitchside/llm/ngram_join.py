@@ -35,7 +35,7 @@ from pitchside.sources.storage import materialize
 
 WORDS = 5
 PERCENT = 80
-GROUPS = 64
+GROUPS = 256
 #: Documents, about, in which common n-grams are looked for, and how many of these are kept.
 SAMPLE_ROWS = 10_000
 COMMON = 1_000_000
