@@ -17,7 +17,7 @@ def parse_match_date(raw: Column | str) -> Column:
     return (
         F.when(t.rlike(r"^\d{2}/\d{2}/\d{2}$"), F.try_to_date(t, "dd/MM/yy"))
         .when(t.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(t, "dd/MM/yyyy"))
-        .when(t.rlike(r"^\d{4}-\d{2}-\d{2}(\s|T|$)"), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+        .when(t.rlike(r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
     )
 
 

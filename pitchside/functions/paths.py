@@ -43,11 +43,10 @@ def season_from_path(path: Column | str = "source_file") -> Column:
 def source_kind(path: Column | str = "source_file") -> Column:
     """Reader kind of a landed file, decided from its lower-cased path."""
     p = F.lower(F.col(path) if isinstance(path, str) else path)
-    raw = F.col(path) if isinstance(path, str) else path
     return (
         F.when(p.contains("scorers"), "scorers")
         .when(p.contains("assists"), "assists")
-        .when(raw.startswith("seasons/") | raw.startswith("incoming/"), "matches")
-        .when(raw.endswith("player_data.csv"), "roster")
+        .when(p.startswith("seasons/") | p.startswith("incoming/"), "matches")
+        .when(p.endswith("player_data.csv"), "roster")
         .otherwise("other")
     )

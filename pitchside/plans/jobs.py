@@ -7,6 +7,7 @@ operators into one lazy plan and returns a DataFrame.  Nothing is collected.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -387,11 +388,11 @@ def fit_outcome_model(spark: SparkSession, root: str, params: training.BoostPara
                       refit: bool = False) -> DataFrame:
     """Fit on the train split (default parameters) and score the holdout.
 
-    The model and the holdout predictions are stored; a later call reuses
-    them unless ``refit``.
+    The model and the holdout predictions are stored by parameters; a later
+    call with the same ones reuses them unless ``refit``.
     """
     params = params or training.BoostParams()
-    store = f"{dataset_store(spark, root)}/fit"
+    store = f"{dataset_store(spark, root)}/fit-{hashlib.sha1(repr(params).encode()).hexdigest()[:12]}"
     if refit or not table_exists(spark, f"{store}/predictions"):
         assembled, _ = _assembled_split(spark, root)
         data = assembled.persist()

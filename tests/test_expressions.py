@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchside.functions.dates import parse_match_date, season_of_date
-from pitchside.functions.paths import season_from_path
+from pitchside.functions.paths import season_from_path, source_kind
 from pitchside.functions.values import euro_value
 from pitchside.operators import matches, pairs, teams
 from pitchside.operators.market import implied_probabilities
@@ -140,3 +140,14 @@ def test_split_and_folds(spark):
     got = sorted((r.fold, r.rank) for r in folds.collect())
     want = sorted((f, r) for f, (lo, hi) in enumerate([(4, 8), (8, 12), (12, 16)]) for r in range(lo, hi))
     assert got == want
+
+
+def test_text_after_an_iso_date_must_be_a_time(spark):
+    rows = spark.createDataFrame([("2020-01-01 junk",), ("2020-01-01 18:30:00",), ("2020-01-01T18:30Z",), ("2020-01-01",)], "d string")
+    found = [r[0] for r in rows.select(parse_match_date("d")).collect()]
+    assert found[0] is None and [str(x) for x in found[1:]] == ["2020-01-01"] * 3
+
+
+def test_source_kind_ignores_case(spark):
+    rows = spark.createDataFrame([("Seasons/L1/Season 2526.csv",), ("squads/L1/Club/Player_Data.csv",)], "p string")
+    assert [r[0] for r in rows.select(source_kind("p")).collect()] == ["matches", "roster"]
