@@ -42,6 +42,8 @@ COMMON = 1_000_000
 #: Points in a leaf of the tree, and classes of a block that one task compares.
 LEAF = 32
 PART = 2000
+#: Blocks that a class names, the lowest first, so that a pair is given by the first block it shares.
+NAMED = 64
 
 
 def ngram_sets(batch: pa.RecordBatch, column: str, words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -168,7 +170,12 @@ def allowed_pairs(points: np.ndarray, sizes: np.ndarray, component: np.ndarray,
 
 
 def _tree_pairs(blocks: DataFrame, percent: int) -> DataFrame:
-    """Pairs that the trees of all blocks allow; a large block is cut into parts that meet in pairs."""
+    """Pairs that the trees of all blocks allow; a large block is cut into parts that meet in pairs.
+
+    Two classes can meet in many blocks.  A block leaves out the pairs that
+    share a lower one, as far as both classes name it in ``named``; the lowest
+    block of a pair always gives it.
+    """
     sizes = blocks.groupBy("gram").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     dealt = (blocks.join(sizes, "gram").withColumn("own", part)
@@ -178,11 +185,14 @@ def _tree_pairs(blocks: DataFrame, percent: int) -> DataFrame:
     def pairs_of(rows: pd.DataFrame, edges: np.ndarray) -> pd.DataFrame:
         node, size, component = (rows[c].to_numpy(np.int64) for c in ("node", "n_shingles", "component"))
         points = np.frombuffer(b"".join(rows["point"]), "<u4").reshape(-1, GROUPS).astype(np.int64)
+        grams, named = rows["gram"].to_numpy(np.int64), np.array(rows["named"].tolist(), np.int64).reshape(-1, NAMED)
         found = [np.zeros((2, 0), np.int64)]
         for begin, end in zip(edges[:-1], edges[1:]):
             block = slice(begin, end)
-            for pair in allowed_pairs(points[block], size[block], component[block], percent):
-                found.append(node[block][np.stack(pair)])
+            for a, b in allowed_pairs(points[block], size[block], component[block], percent):
+                lower = named[block][a[0]]
+                first = ~np.isin(named[block][b], lower[lower < grams[begin]]).any(1)
+                found.append(node[block][np.stack([a[first], b[first]])])
         a, b = np.concatenate(found, 1)
         return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
@@ -199,7 +209,7 @@ def _tree_pairs(blocks: DataFrame, percent: int) -> DataFrame:
             yield pairs_of(held, np.array([0, len(held)]))
 
     keys = ["gram", "i", "j"]
-    ordered = dealt.select(*keys, "node", "component", "n_shingles", "point").repartition(*keys).sortWithinPartitions(*keys)
+    ordered = dealt.select(*keys, "node", "component", "n_shingles", "point", "named").repartition(*keys).sortWithinPartitions(*keys)
     return ordered.mapInPandas(run, "a bigint, b bigint").distinct()
 
 
@@ -232,11 +242,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
         F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
     open_blocks = summed.where("_a < _b").groupBy("n", "x", "y").agg(F.min(F.struct("gram", "level")).alias("k")).select("k.*")
     blocks = placed.join(open_blocks, ["gram", "level"])
-    blocks = blocks.select(F.xxhash64("gram", "level").alias("gram"), "node", "component")
-    pairs = _tree_pairs(materialize(blocks).join(classes.select("node", "n_shingles", "point"), "node"), percent)
+    blocks = materialize(blocks.select(F.xxhash64("gram", "level").alias("gram"), "node", "component"))
+    padding = F.array_repeat(F.lit((1 << 63) - 1), NAMED)
+    named = blocks.groupBy("node").agg(F.slice(F.concat(F.sort_array(F.collect_list("gram")), padding), 1, NAMED).alias("named"))
+    pairs = _tree_pairs(blocks.join(named.join(classes.select("node", "n_shingles", "point"), "node"), "node"), percent)
     more = materialize(_compare(materialize(pairs.join(stars, ["a", "b"], "left_anti")), classes, docs, words, percent))
     if more.count():
-        found = materialize(connected_components(links.unionByName(more)))
+        known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        found = materialize(connected_components(known.unionByName(more)))
 
     named = classes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -65,9 +65,10 @@ def test_quality_figures(docs, texts, empty):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if r.kept}
 
 
-def test_near_duplicates_match_all_pairs(docs, texts, empty):
+def groups_by_all_pairs(texts: dict) -> tuple[dict, dict]:
+    """Three-word sets of the texts, and the smallest id that each text is linked with."""
     sets = {}
-    for doc_id, text, *_ in texts:
+    for doc_id, text in texts.items():
         w = words((text or "").lower())
         sets[doc_id] = {tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if w else set()
     component = {i: i for i in sets if i is not None}
@@ -75,12 +76,27 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
             low, high = sorted((component[a], component[b]))
             component = {k: low if v == high else v for k, v in component.items()}
+    return sets, component
+
+
+def test_near_duplicates_match_all_pairs(docs, texts, empty):
+    sets, component = groups_by_all_pairs({row[0]: row[1] for row in texts})
     found = ngram_join.near_duplicates(docs, 3, 90).collect()
     assert len(found) == len(texts)
     assert all((r.n_shingles, r.component_id) == (len(sets[r.doc_id]), component.get(r.doc_id)) for r in found)
     assert ngram_join.near_duplicates(empty, 3, 90).count() == 0
 
 
+def test_chains_of_near_duplicates_match_all_pairs(spark):
+    """Windows over one text: neighbours are linked, and some gaps just miss the threshold."""
+    source, starts = prose(8, 400), [i for i in range(0, 300, 2) if i % 60 < 54]
+    texts = {i: " ".join(source[at:at + 80]) for i, at in enumerate(np.random.default_rng(8).permutation(starts))}
+    _, component = groups_by_all_pairs(texts)
+    assert 1 < len(set(component.values())) < len(texts)
+    found = ngram_join.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), 3, 90)
+    assert {r.doc_id: r.component_id for r in found.collect()} == component
+
+
 def test_tree_finds_every_allowed_pair():
     random = np.random.default_rng(3)
     points = random.integers(0, 4, (150, ngram_join.GROUPS))
