@@ -77,9 +77,9 @@ def repeated_words(words: Column, run: int = REPEATED_RUN) -> Column:
     return F.when(F.size(words) <= run, F.lit(0).cast("bigint")).otherwise(let(whole, count))
 
 
-def figures(text: str = "text", words: str = "_words") -> dict[str, Column]:
+def figures(text: str = "text", words: str | Column = "_words") -> dict[str, Column]:
     """Figures of a text that rules judge; ``words`` is the column of its words."""
-    t, w = F.coalesce(F.col(text), F.lit("")), F.col(words)
+    t, w = F.coalesce(F.col(text), F.lit("")), F.col(words) if isinstance(words, str) else words
     lines = F.filter(F.split(t, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return {
         "n_words": F.size(w).cast("bigint"),
@@ -135,10 +135,13 @@ def first_rejection(rules: list[Rule], known: dict[str, Column]) -> Column:
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
-    """The documents that no rule rejects, with their columns as they are."""
+    """The documents that no rule rejects, with their columns as they are.
+
+    The words are bound inside the condition: a filter on a column of words
+    would be pushed below it and split the text again for every word.
+    """
     order = by_rejections_per_cost(docs, rules, text)
-    inner = docs.withColumn("_words", words_of(F.col(text)))
-    return inner.where(first_rejection(order, figures(text)).isNull()).drop("_words")
+    return docs.where(let(words_of(F.col(text)), lambda words: first_rejection(order, figures(text, words)).isNull()))
 
 
 def judge(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
