@@ -2,8 +2,8 @@
 
 The root is the Spark conf ``spark.pitchside.store`` when set, else a
 ``pitchside`` folder inside the session's checkpoint directory (the shared
-folder the cluster names in ``spark.checkpoint.dir``).  The library never
-invents a machine-local folder.
+folder the cluster names in ``spark.checkpoint.dir``).  The latter is new for
+every session, so models that should outlast a session need the former.
 """
 
 from __future__ import annotations
@@ -11,10 +11,16 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+#: Tables that materialize wrote in this process.
+_materialized: list[str] = []
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint directory, if one is configured."""
@@ -56,24 +62,40 @@ def dataset_store(spark: SparkSession, data_root: str) -> str:
     return f"{storage_root(spark)}/{tag}"
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark deletes the shuffle files of each query as soon as the query is done."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a checkpoint directory (the shared folder of the cluster) the rows
-    are written there as a Parquet table and read back: the plan runs once,
-    a lost executor never forces the upstream plan to be recomputed, and
-    later readers get column pruning, filter pushdown and true size
-    statistics (which let adaptive execution choose broadcasts safely).
-    Without one the rows are persisted in memory and on local disk.
+    The rows are written to the checkpoint directory as a Parquet table and
+    read back: the plan runs once, a lost executor never forces the upstream
+    plan to be recomputed, and later readers get column pruning, filter
+    pushdown and true size statistics (which let adaptive execution choose
+    broadcasts safely).  :func:`drop_materialized` removes the tables.
     """
     spark = df.sparkSession
-    base = checkpoint_dir(spark)
-    if base is None and spark.sparkContext.master.startswith("local"):
-        base = ensure_checkpoint_dir(spark)
-    if base:
-        path = f"{base.rstrip('/')}/pitchside-tables/{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/pitchside-tables/{uuid.uuid4().hex}"
+    with shuffles_dropped(spark):
         df.write.parquet(path)
-        return spark.read.parquet(path)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    _materialized.append(path)
+    return spark.read.parquet(path)
+
+
+def drop_materialized(spark: SparkSession) -> None:
+    """Delete the tables that :func:`materialize` wrote in this process.
+
+    Call it when the results built on them have been written or read.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    while _materialized:
+        path = jvm.org.apache.hadoop.fs.Path(_materialized.pop())
+        path.getFileSystem(conf).delete(path, True)
