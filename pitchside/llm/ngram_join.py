@@ -222,12 +222,13 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("firsts").alias("firsts"),
         F.first("point").alias("point")).withColumn("node", F.monotonically_increasing_id()))
     each = classes.select("node", F.explode("firsts").alias("gram"))
-    # two centres for each block: the first class, and one that differs from block to block
-    shared = (each.groupBy("gram").agg(F.min("node").alias("first"), F.max("node").alias("_last"),
-                                       F.min_by("node", F.xxhash64("node", "gram")).alias("other")).where("first < _last").drop("_last"))
+    shared = each.groupBy("gram").agg(F.min("node").alias("first"), F.max("node").alias("_last")).where("first < _last").drop("_last")
     members = materialize(each.join(shared, "gram"))
 
-    centres = members.select("node", F.explode(F.array("first", "other")).alias("centre")).where("node != centre")
+    # two centres for each block: the first class, and one that differs from block to block
+    others = members.groupBy("gram").agg(F.min_by("node", F.xxhash64("node", "gram")).alias("other"))
+    centres = (members.join(others, "gram").select("node", F.explode(F.array("first", "other")).alias("centre"))
+               .where("node != centre"))
     stars = centres.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
     stars = materialize(_allowed(stars, classes, percent))
     links = materialize(_compare(stars, classes, docs, words, percent))
