@@ -2,19 +2,19 @@
 
 A referee's history is not bounded by the calendar: the placeholder
 'Unknown' can cover a large share of all matches.  Windows partitioned by
-referee would send that whole history to one task, so positions are built
-from per-day counts (one row per referee and date) and the exponential
-averages run as running sums over fixed-size chunks of each referee's
+referee would send that whole history to one task, so positions come from a
+distributed ranking of all matches and the exponential averages run as running sums over fixed-size chunks of each referee's
 sequence, each chunk carrying the last K rows of the previous one as
 context (see :func:`pitchside.functions.ema.with_chunked_emas`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.ema import with_chunked_emas
+from pitchside.operators.ranking import global_rank
 
 REFEREE_SPAN = 20
 KEY = ["league", "Date", "HomeTeam", "AwayTeam"]
@@ -43,24 +43,20 @@ def referee_positions(matches: DataFrame) -> DataFrame:
     """Refereed matches with their 0-based position in the referee's history.
 
     Order within a referee is (Date, HomeTeam, AwayTeam, league).  Also
-    gives the number of earlier home wins.  Per-day counts make the
-    per-referee window run over dates, never over raw matches.
+    gives the number of earlier home wins.  Both are read from one ranking of
+    all matches, less what each referee's first match has.
     """
     r = (matches.filter(F.col("Referee").isNotNull())
          .select(*KEY, "Referee", cards_expr().alias("cards"), fouls_expr().alias("fouls"),
                  home_win_expr().alias("home_win")))
-    daily = r.groupBy("Referee", "Date").agg(F.count(F.lit(1)).alias("_n"),
-                                             F.sum("home_win").alias("_hw"))
-    before = Window.partitionBy("Referee").orderBy("Date").rowsBetween(Window.unboundedPreceding, -1)
-    daily = daily.select("Referee", "Date",
-                         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
-                         F.coalesce(F.sum("_hw").over(before), F.lit(0)).alias("_hw_before"))
-    within = Window.partitionBy("Referee", "Date").orderBy("HomeTeam", "AwayTeam", "league")
-    return (r.join(daily, ["Referee", "Date"])
-            .withColumn("pos", F.col("_n_before") + F.row_number().over(within) - 1)
-            .withColumn("earlier_home_wins", F.col("_hw_before") + F.coalesce(
-                F.sum("home_win").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-            .drop("_n_before", "_hw_before"))
+    order = [F.col(c) for c in ["Referee", "Date", "HomeTeam", "AwayTeam", "league"]]
+    ranked = global_rank(r, order, running="home_win")
+    firsts = ranked.groupBy("Referee").agg(F.min("_rank").alias("_first"),
+                                           F.min("home_win_before").alias("_wins"))
+    return (ranked.join(firsts, "Referee")
+            .withColumn("pos", F.col("_rank") - F.col("_first"))
+            .withColumn("earlier_home_wins", F.col("home_win_before") - F.col("_wins"))
+            .drop("_rank", "_first", "_wins", "home_win_before"))
 
 
 def referee_figures(matches: DataFrame) -> DataFrame:

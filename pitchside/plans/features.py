@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.dates import season_of_date
 from pitchside.operators.market import filled_odds, implied_probabilities
 from pitchside.operators.pairs import running_h2h_expr
+from pitchside.operators.ranking import exact_median
 from pitchside.operators.referees import mean_values, referee_figures, with_fallbacks
 from pitchside.operators.squads import DEFAULT_AS_OF, HEALTH_MEASURES, squad_health, squad_value
 from pitchside.operators.teams import SIDE_FEATURES, fold_sides, team_form_table
@@ -81,8 +82,8 @@ def club_dimensions(players: DataFrame, boards_index: DataFrame,
     """
     values = materialize(squad_value(players))
     health = materialize(squad_health(players, as_of))
-    median = values.select(F.median("total_value")).first()[0]
-    fallback = F.lit(DEFAULT_SQUAD_VALUE if median is None else float(median)).cast("double")
+    median = exact_median(values, "total_value")
+    fallback = F.lit(DEFAULT_SQUAD_VALUE if median is None else median).cast("double")
     return materialize(boards_index), values, health, fallback
 
 

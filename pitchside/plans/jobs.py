@@ -1,7 +1,8 @@
 """Every job as a function of (spark, data folder).
 
 Each function reads the raw tables it needs from the folder, composes the
-operators into one lazy plan and returns a DataFrame.  Nothing is collected.
+operators into one plan and returns a DataFrame.  Jobs whose result is a
+table of the match store write it there and return what they wrote.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pitchside.functions.paths import league_of, season_from_path, source_kind
 from pitchside.operators import enrich, leaderboards, matches, pairs, referees, squads, teams
 from pitchside.plans import features, scoring, training
 from pitchside.sources.pressing import PRESSING_LOG_COLUMNS, flatten_pressing_payloads
-from pitchside.sources.sinks import table_exists
+from pitchside.sources.sinks import table_exists, write_table
 from pitchside.sources.storage import dataset_store, materialize
 from pitchside.sources.tables import Landed
 
@@ -66,24 +67,47 @@ def stored_history(spark: SparkSession, root: str) -> DataFrame:
     return materialize(match_history(spark, root))
 
 
+def feature_plan(spark: SparkSession, root: str,
+                 as_of: dt.date | str = squads.DEFAULT_AS_OF,
+                 history: DataFrame | None = None) -> DataFrame:
+    """The model-ready feature table (league plus 82 columns), not yet computed."""
+    offense, values, health, median = feature_inputs(spark, root, as_of)
+    h = history if history is not None else stored_history(spark, root)
+    return features.build_feature_table(h, offense, values, health, median)
+
+
 def feature_table(spark: SparkSession, root: str,
                   as_of: dt.date | str = squads.DEFAULT_AS_OF,
                   history: DataFrame | None = None) -> DataFrame:
-    """The model-ready feature table (league plus 82 columns), materialized."""
-    offense, values, health, median = feature_inputs(spark, root, as_of)
-    h = history if history is not None else stored_history(spark, root)
-    return materialize(features.build_feature_table(h, offense, values, health, median))
+    """The model-ready feature table, materialized."""
+    return materialize(feature_plan(spark, root, as_of, history))
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the stored table ``name`` of a data folder lies."""
+    return f"{dataset_store(spark, root)}/tables/{name}"
+
+
+def stored(spark: SparkSession, root: str, name: str, table: DataFrame,
+           partition_by: list[str] | None = None) -> DataFrame:
+    """Write a table under its name, replacing its predecessor, and read it back."""
+    path = table_path(spark, root, name)
+    write_table(table, path, partition_by=partition_by)
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 # ---------------------------------------------------------------- ingestion
 
 def ingest_season_files(spark: SparkSession, root: str) -> DataFrame:
-    return conformed_lines(spark, root)
+    """Conformed match lines, stored by season; lines that can't become matches go to quarantine."""
+    quarantine_match_lines(spark, root)
+    lines = matches.season_of_matches(conformed_lines(spark, root))
+    return stored(spark, root, "match_lines", lines, ["season"]).drop("season")
 
 
 def quarantine_match_lines(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
-    return matches.quarantine_match_lines(t.season_rows, t.team_aliases)
+    return stored(spark, root, "quarantine", matches.quarantine_match_lines(t.season_rows, t.team_aliases))
 
 
 def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +142,7 @@ def season_from_path_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_incoming_matches(spark: SparkSession, root: str) -> DataFrame:
-    return match_history(spark, root)
+    return stored(spark, root, "matches", match_history(spark, root))
 
 
 def incoming_overlap_report(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +160,7 @@ def list_referees(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_leaderboards(spark: SparkSession, root: str) -> DataFrame:
-    return board_table(spark, root)
+    return stored(spark, root, "boards", board_table(spark, root), ["kind"])
 
 
 def offense_index(spark: SparkSession, root: str) -> DataFrame:
@@ -149,6 +173,7 @@ def leaderboard_unmatched_teams(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_pressing_payloads_job(spark: SparkSession, root: str) -> DataFrame:
     log = flatten_pressing_payloads(Landed(spark, root).pressing_payloads)
+    log = stored(spark, root, "pressing_log", log)
     return log.orderBy("payload_id", "team_pos", "item_pos").select(*PRESSING_LOG_COLUMNS)
 
 
@@ -237,7 +262,7 @@ def clean_roster_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_rosters(spark: SparkSession, root: str) -> DataFrame:
-    return player_table(spark, root)
+    return stored(spark, root, "squad_players", player_table(spark, root))
 
 
 def flag_injuries(spark: SparkSession, root: str, as_of: dt.date | str = squads.DEFAULT_AS_OF) -> DataFrame:
@@ -250,11 +275,11 @@ def squad_value(spark: SparkSession, root: str) -> DataFrame:
 
 def build_squad_health(spark: SparkSession, root: str,
                        as_of: dt.date | str = squads.DEFAULT_AS_OF) -> DataFrame:
-    return squads.squad_health(player_table(spark, root), as_of)
+    return stored(spark, root, "squad_health", squads.squad_health(player_table(spark, root), as_of))
 
 
 def health_tier(spark: SparkSession, root: str) -> DataFrame:
-    return squads.health_tier(build_squad_health(spark, root))
+    return squads.health_tier(squads.squad_health(player_table(spark, root)))
 
 
 def roster_view(spark: SparkSession, root: str) -> DataFrame:
@@ -262,12 +287,17 @@ def roster_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_teams(spark: SparkSession, root: str) -> DataFrame:
-    return squads.list_teams(build_squad_health(spark, root))
+    return squads.list_teams(squads.squad_health(player_table(spark, root)))
 
 
 def apply_roster_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Squad players after all edits; squad health and the count of ignored edits are stored beside them."""
     t = Landed(spark, root)
-    updated = squads.apply_edits(squads.ingest_rosters(t.roster_rows), squads.latest_edits(t.roster_edits))
+    players = squads.ingest_rosters(t.roster_rows)
+    updated = stored(spark, root, "squad_players", squads.apply_edits(players, squads.latest_edits(t.roster_edits)))
+    stored(spark, root, "squad_health", squads.squad_health(updated))
+    ignored = squads.ignored_edits(players, t.roster_edits)
+    stored(spark, root, "ignored_edits", ignored.agg(F.count_distinct("edit_id").alias("ignored")))
     return updated.select("source_file", "line_no", "team", "player", "injuries", "day_injured",
                           "missed_games", "expected_return", "edited")
 
@@ -297,13 +327,14 @@ def match_differentials(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- enrichment
 
 def enrich_pressing(spark: SparkSession, root: str) -> DataFrame:
-    out = enrich.enrich_pressing(match_history(spark, root), pressing_log(spark, root))
-    return out.select(*KEY, "Home_PPDA", "Away_PPDA")
+    out = enrich.enrich_pressing(match_history(spark, root), pressing_log(spark, root)).drop("_pressing_hit")
+    return stored(spark, root, "matches_with_pressing", out).select(*KEY, "Home_PPDA", "Away_PPDA")
 
 
 def enrich_referees(spark: SparkSession, root: str) -> DataFrame:
     out = enrich.enrich_referees(match_history(spark, root), referee_days(spark, root))
-    return out.select(*KEY, "Referee")
+    out = out.drop("_referee_hit", "_pick", "_candidates", "_referees")
+    return stored(spark, root, "matches_with_referees", out).select(*KEY, "Referee")
 
 
 def _both_enrichments(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -330,7 +361,8 @@ def referee_log_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_pressing_log_referees(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.enrich_pressing_log_referees(pressing_log(spark, root), referee_days(spark, root))
+    out = enrich.enrich_pressing_log_referees(pressing_log(spark, root), referee_days(spark, root))
+    return stored(spark, root, "pressing_log_with_referees", out)
 
 
 def reconcile_team_names(spark: SparkSession, root: str) -> DataFrame:
@@ -345,22 +377,13 @@ def reconcile_team_names(spark: SparkSession, root: str) -> DataFrame:
 # read a model load it from there instead of refitting.
 
 
-# A small grid for routine tuning runs; the full 324-point product is
-# training.FULL_GRID and can be passed explicitly.
-ROUTINE_GRID = [training.BoostParams(100, 3, 0.1, 1.0, 1.0, 1),
-                training.BoostParams(100, 4, 0.05, 0.8, 0.8, 3)]
-
-
-def split_table(spark: SparkSession, root: str) -> DataFrame:
-    return training.chronological_split(feature_table(spark, root))
-
-
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:
-    return split_table(spark, root).select(*KEY, "rank", "split")
+    """Rank and split of every match; only the key is sorted."""
+    return training.chronological_split(feature_table(spark, root).select(*KEY)).select(*KEY, "rank", "split")
 
 
 def expanding_folds(spark: SparkSession, root: str) -> DataFrame:
-    return training.expanding_folds(split_table(spark, root)).select(
+    return training.expanding_folds(chronological_split(spark, root)).select(
         F.col("fold").cast("int").alias("fold"), "rank", "role")
 
 
@@ -374,36 +397,34 @@ def assemble_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _assembled_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Ranked, split and assembled feature rows (persisted) and the dictionary."""
+    """Ranked, split and assembled feature rows and the code dictionary, both materialized."""
     ft = feature_table(spark, root)
-    dictionary = training.encode_categories(ft)
-    split = training.chronological_split(ft)
-    assembled = training.with_codes(split, dictionary).select(
-        *KEY, "rank", "split", training.feature_vector().alias("features"),
-        F.col("Target").cast("int").alias("label"))
-    return assembled, dictionary
+    dictionary = materialize(training.encode_categories(ft))
+    return materialize(training.chronological_split(training.assemble_training_set(ft, dictionary))), dictionary
+
 
+def _fingerprint(data: DataFrame, params: training.BoostParams) -> str:
+    """Name of what a model is fitted on: all rows, and the parameters."""
+    inputs = F.transform("features", lambda x: F.round(x, 6))
+    row = data.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*KEY, "split", "label", inputs).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr((params, *row)).encode()).hexdigest()[:16]
 
-def fit_outcome_model(spark: SparkSession, root: str, params: training.BoostParams | None = None,
-                      refit: bool = False) -> DataFrame:
+
+def fit_outcome_model(spark: SparkSession, root: str, params: training.BoostParams | None = None) -> DataFrame:
     """Fit on the train split (default parameters) and score the holdout.
 
-    The model and the holdout predictions are stored by parameters; a later
-    call with the same ones reuses them unless ``refit``.
+    Model and predictions are stored by parameters and training rows; they are
+    used again only for the same ones.
     """
     params = params or training.BoostParams()
-    store = f"{dataset_store(spark, root)}/fit-{hashlib.sha1(repr(params).encode()).hexdigest()[:12]}"
-    if refit or not table_exists(spark, f"{store}/predictions"):
-        assembled, _ = _assembled_split(spark, root)
-        data = assembled.persist()
-        try:
-            model = training.OutcomeModel.fit(data.filter(F.col("split") == "train"), params)
-            model.save(f"{store}/model")
-            scored = model.transform(data.filter(F.col("split") == "test"))
-            scored.select(*KEY, "label", "prob_away", "prob_draw", "prob_home", "prediction") \
-                .write.mode("overwrite").parquet(f"{store}/predictions")
-        finally:
-            data.unpersist()
+    data, _ = _assembled_split(spark, root)
+    store = f"{dataset_store(spark, root)}/fit-{_fingerprint(data, params)}"
+    if not table_exists(spark, f"{store}/predictions"):
+        model = training.OutcomeModel.fit(data.filter(F.col("split") == "train"), params)
+        model.save(f"{store}/model")
+        scored = model.transform(data.filter(F.col("split") == "test"))
+        write_table(scored.select(*KEY, "label", "prob_away", "prob_draw", "prob_home", "prediction"),
+                    f"{store}/predictions")
     return spark.read.parquet(f"{store}/predictions")
 
 
@@ -420,35 +441,31 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_favourite_report(spark: SparkSession, root: str) -> DataFrame:
-    return training.market_favourite_report(split_table(spark, root))
+    needed = feature_table(spark, root).select(*KEY, "Target", "Market_Prob_H", "Market_Prob_D", "Market_Prob_A")
+    return training.market_favourite_report(training.chronological_split(needed))
 
 
 def tune_outcome_model(spark: SparkSession, root: str, grid: list | None = None) -> DataFrame:
-    assembled, _ = _assembled_split(spark, root)
-    table, _ = training.tune(assembled, grid or ROUTINE_GRID)
+    """Scores of all grid points (default: the full grid); the best one is refitted and stored."""
+    data, _ = _assembled_split(spark, root)
+    table, _, model = training.tune(data, grid or training.FULL_GRID)
+    model.save(f"{dataset_store(spark, root)}/tuned/model")
     return table
 
 
 def train_outcome_model(spark: SparkSession, root: str, grid: list | None = None) -> DataFrame:
-    """Split, tune, refit the best point, evaluate, and store everything."""
+    """Split, tune (default: the full grid), refit the best point, evaluate, and store everything."""
     store = f"{dataset_store(spark, root)}/trained"
-    assembled, dictionary = _assembled_split(spark, root)
-    data = assembled.persist()
-    try:
-        _, best = training.tune(data, grid or ROUTINE_GRID)
-        model = training.OutcomeModel.fit(data.filter(F.col("split") == "train"), best)
-        test = data.filter(F.col("split") == "test")
-        scored = model.transform(test).select("label", "prediction").persist()
-        counts = data.groupBy("split").count().collect()
-        n = {r["split"]: r["count"] for r in counts}
-        acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        majority = (test.groupBy("label").count().agg(F.max("count")).first()[0] or 0) / max(n.get("test", 0), 1)
-        metrics = {"n_train": int(n.get("train", 0)), "n_test": int(n.get("test", 0)),
-                   "majority_share": float(majority), "accuracy": float(acc or 0.0), "trained": True}
-        training.save_run(spark, store, model, dictionary, metrics, training.class_report(scored), best)
-        scored.unpersist()
-    finally:
-        data.unpersist()
+    data, dictionary = _assembled_split(spark, root)
+    _, best, model = training.tune(data, grid or training.FULL_GRID)
+    test = data.filter(F.col("split") == "test")
+    scored = materialize(model.transform(test).select("label", "prediction"))
+    n = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
+    acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    majority = (test.groupBy("label").count().agg(F.max("count")).first()[0] or 0) / max(n.get("test", 0), 1)
+    metrics = {"n_train": int(n.get("train", 0)), "n_test": int(n.get("test", 0)),
+               "majority_share": float(majority), "accuracy": float(acc or 0.0), "trained": True}
+    training.save_run(spark, store, model, dictionary, metrics, training.class_report(scored), best)
     return spark.read.parquet(f"{store}/metrics").select(
         F.col("n_train").cast("bigint"), F.col("n_test").cast("bigint"), "majority_share",
         "accuracy", "trained")
@@ -462,13 +479,6 @@ def model_status(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(False, 0.0)], "trained boolean, accuracy double")
 
 
-def _trained_store(spark: SparkSession, root: str) -> str:
-    store = f"{dataset_store(spark, root)}/trained"
-    if not table_exists(spark, f"{store}/metrics"):
-        train_outcome_model(spark, root)
-    return store
-
-
 def latest_team_state(spark: SparkSession, root: str) -> DataFrame:
     return scoring.latest_team_state_view(feature_table(spark, root))
 
@@ -483,7 +493,12 @@ def _validated(spark: SparkSession, root: str, ft: DataFrame) -> DataFrame:
 
 
 def validate_fixtures(spark: SparkSession, root: str) -> DataFrame:
-    return _validated(spark, root, feature_table(spark, root))
+    """Every request with its first failing check; rejected ones are stored in a table of their own."""
+    t = Landed(spark, root)
+    clubs = feature_plan(spark, root).select(F.explode(F.array("HomeTeam", "AwayTeam")).alias("team")).distinct()
+    checked = materialize(scoring.validate_fixtures(t.fixture_requests, t.team_aliases, materialize(clubs)))
+    stored(spark, root, "rejected_fixtures", checked.filter(F.col("error").isNotNull()))
+    return checked
 
 
 def latest_referee_state(spark: SparkSession, root: str) -> DataFrame:
@@ -498,15 +513,18 @@ def head_to_head_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_fixtures(spark: SparkSession, root: str) -> DataFrame:
-    """Score every fixture request with the stored model (trained first if absent)."""
-    store = _trained_store(spark, root)
+    """Score every fixture request with the model that :func:`train_outcome_model` stored."""
+    store = f"{dataset_store(spark, root)}/trained"
+    if not table_exists(spark, f"{store}/metrics"):
+        raise RuntimeError(f"no trained outcome model in {store}; run train_outcome_model first")
     h = stored_history(spark, root)
     ft = feature_table(spark, root, history=h)
-    health = build_squad_health(spark, root)
+    health = squads.squad_health(player_table(spark, root))
     validated = _validated(spark, root, ft)
     dictionary = spark.read.parquet(f"{store}/dictionary")
     model = training.OutcomeModel.load(f"{store}/model")
     valid = validated.filter(F.col("error").isNull())
     inputs = scoring.fixture_features(valid, ft, h, health, dictionary)
     scored = model.transform(inputs.select("request_id", "features"))
-    return scoring.score_table(validated, scored, scoring.latest_team_state(ft), health)
+    return stored(spark, root, "predictions",
+                  scoring.score_table(validated, scored, scoring.latest_team_state(ft), health))

@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from pitchside.operators import enrich
 from pitchside.plans import jobs
 
 
@@ -13,17 +16,41 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+GLOBAL_WINDOW = re.compile(r"Window \[[^\[\]]*\], \[[^\[\]]*\]$", re.M)
+
+
+def windows_without_keys(df) -> list[str]:
+    """Windows over all rows, apart from those over one row per partition of a ranking."""
+    return [w for w in GLOBAL_WINDOW.findall(plan_text(df)) if "_pid" not in w]
+
+
+def enriched_by_referees(spark, root):
+    return enrich.enrich_referees(jobs.match_history(spark, root), jobs.referee_days(spark, root))
+
+
+def enriched_by_pressing(spark, root):
+    return enrich.enrich_pressing(jobs.match_history(spark, root), jobs.pressing_log(spark, root))
+
+
 @pytest.mark.parametrize("job", [jobs.team_form_ema, jobs.referee_form_ema, jobs.running_head_to_head,
-                                 jobs.enrich_referees, jobs.enrich_pressing, jobs.append_incoming_matches,
-                                 jobs.build_feature_table])
+                                 enriched_by_referees, enriched_by_pressing, jobs.match_history,
+                                 jobs.feature_plan])
 def test_plan_shape(spark, data_root, job):
-    plan = plan_text(job(spark, f"{data_root}/sf0.001"))
+    df = job(spark, f"{data_root}/sf0.001")
+    plan = plan_text(df)
     assert "BatchEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert not re.search(r"Window \[.*?\], \[\], \[", plan), "window without partition keys"
+    assert windows_without_keys(df) == []
+
+
+def test_a_window_without_keys_is_found(spark):
+    over_all = Window.orderBy("id")
+    assert windows_without_keys(spark.range(5).withColumn("n", F.row_number().over(over_all)))
+    by_key = Window.partitionBy(F.col("id") % 2).orderBy("id")
+    assert not windows_without_keys(spark.range(5).withColumn("n", F.row_number().over(by_key)))
 
 
 def test_history_scan_prunes_and_pushes(spark, data_root):
-    plan = plan_text(jobs.append_incoming_matches(spark, f"{data_root}/sf0.001"))
+    plan = plan_text(jobs.match_history(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [Or(StringStartsWith(source_file,seasons/)" in plan
     assert "HTHG" not in plan
