@@ -1,93 +1,106 @@
 """Deal documents to shards by balanced label propagation.
 
 Documents of equal text are linked.  They start spread over all shards.  In
-each round every group prefers the shard that holds most of it, and its other
-members move there as far as the shard's quota has room, the largest moves
-first.  Documents without links fill what is left.  The numbers of documents
-in any two shards differ by one at most, so a group is cut only where a
-shard is full.
-
-State is one row for each group and shard, never one row for each pair of
-documents.  Null texts count as empty.  Repeated rows are documents of their
-own; rows without an id are dealt like any other.
+each round every group takes the shard that holds most of it, among those
+with room for all of it, the largest groups first, until no group that waits
+fits anywhere.  A group larger than a shard first fills as many as it can, and
+what is left of it goes on as a group of its own.  Groups that no shard has
+room for, and documents without links, fill what is left.  The numbers of
+documents in any two shards differ by one at most, so a group is cut only
+where no shard can hold it.
+
+State is one row for each group, never one row for each pair of documents.
+Null texts count as empty.  Repeated rows are documents of their own; rows
+without an id are dealt like any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.prefix_sums import buckets_for, running_total
 from pitchside.sources.storage import materialize
 
 SHARDS = 24
-ROUNDS = 3
 _GROUP = ["size", "text_crc32", "_text"]
 
 
-def _propagate(places: DataFrame, quotas: list[int], rounds: int, buckets: int) -> DataFrame:
-    """Gather the members of each group, given as counts by group and shard, under the quotas."""
-    spark = places.sparkSession
-    for _ in range(rounds):
-        load = {r["shard"]: r["n"] for r in places.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        full = [s for s, quota in enumerate(quotas) if load.get(s, 0) >= quota]
-        liked = F.struct(F.col("shard").isin(full).cast("int") * -1, "n", F.xxhash64("_text", "shard"))
-        homes = places.groupBy(*_GROUP).agg(F.max_by("shard", liked).alias("home"))
-        wishes = materialize(places.join(homes, _GROUP))
-        staying = {r["shard"]: r["n"] for r in wishes.where("shard = home").groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        room = spark.createDataFrame([(s, max(0, quota - staying.get(s, 0))) for s, quota in enumerate(quotas)], "home int, room bigint")
-        largest_first = F.greatest(F.lit(0), F.lit(40) - F.floor(F.log2(F.col("n"))))
-        movers = (wishes.where("shard != home")
-                  .withColumn("_bucket", largest_first * buckets + F.pmod(F.col("_text"), F.lit(buckets))))
-        movers = running_total(movers, ["home"], "_bucket", [F.col(c) for c in [*_GROUP, "shard"]], F.col("n"), "_before")
-        moved = (movers.join(F.broadcast(room), "home")
-                 .withColumn("shard", F.when(F.col("_before") + F.col("n") <= F.col("room"), F.col("home")).otherwise(F.col("shard"))))
-        places = materialize(wishes.where("shard = home").select(*_GROUP, "shard", "n")
-                             .unionByName(moved.select(*_GROUP, "shard", "n"))
-                             .groupBy(*_GROUP, "shard").agg(F.sum("n").alias("n")))
-    return places
-
-
-def _fill(places: DataFrame, singles: DataFrame, quotas: list[int], buckets: int) -> DataFrame:
-    """Parts of groups with their final shards: what a full shard can't hold, and all singles, fill the others."""
-    spark = places.sparkSession
-    limits = spark.createDataFrame(list(enumerate(quotas)), "shard int, quota bigint")
-    bucket = F.pmod(F.col("_text"), F.lit(buckets))
-    order = [F.col(c) for c in _GROUP]
-    held = running_total(places.withColumn("_bucket", bucket), ["shard"], "_bucket", order, F.col("n"), "_before")
-    held = materialize(held.join(F.broadcast(limits), "shard").select(
-        *_GROUP, "shard", "n", F.greatest(F.lit(0), F.least(F.col("n"), F.col("quota") - F.col("_before"))).alias("fits")))
-    used = {r["shard"]: r["n"] for r in held.groupBy("shard").agg(F.sum("fits").alias("n")).collect()}
+def _largest_first(buckets: int) -> Column:
+    """Buckets of groups by size class, and inside a class by text."""
+    return (F.lit(40) - F.floor(F.log2("n"))) * buckets + F.pmod(F.col("_text"), F.lit(buckets))
+
+
+def _fill_whole_shards(groups: DataFrame, room: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Shards that groups larger than a shard fill alone, taken off ``room``, and the groups without these rows.
+
+    There are fewer such groups than shards.
+    """
+    spark, largest = groups.sparkSession, max(room)
+    filled, rests = [], []
+    for group in sorted(groups.where(F.col("n") > largest).collect(), key=lambda g: (-g["n"], g["_text"])):
+        key, left = [group[k] for k in _GROUP], group["n"]
+        empty = sorted((s for s, free in enumerate(room) if free), key=lambda s: -group["held"].get(s, 0))
+        while left > largest:
+            shard = empty.pop(0)
+            filled.append((*key, shard, room[shard]))
+            left, room[shard] = left - room[shard], 0
+        rests.append((*key, left))
+    kinds = "size bigint, text_crc32 bigint, _text bigint"
+    rest = spark.createDataFrame(rests, f"{kinds}, _left bigint")
+    groups = groups.join(F.broadcast(rest), _GROUP, "left").withColumn("n", F.coalesce("_left", "n")).drop("_left")
+    return spark.createDataFrame(filled, f"{kinds}, shard int, n bigint"), groups
+
+
+def _propagate(groups: DataFrame, room: list[int], buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Groups with their shards, taken off ``room``, and the groups that no shard has room for."""
+    placed, waiting = _fill_whole_shards(groups, room)
+    while True:
+        shards = F.array(*[F.struct(F.lit(s).alias("shard"), F.lit(free).cast("bigint").alias("free")) for s, free in enumerate(room)])
+        liked = F.transform(F.filter(shards, lambda s: s["free"] >= F.col("n")), lambda s: F.struct(
+            F.coalesce(F.col("held")[s["shard"]], F.lit(0)).alias("members"), F.xxhash64("_text", s["shard"]).alias("draw"),
+            s["shard"].alias("shard"), s["free"].alias("free")))
+        wishes = waiting.withColumn("home", F.array_max(liked)).withColumn("shard", F.col("home.shard")).withColumn("_bucket", _largest_first(buckets))
+        fitting = running_total(wishes, ["shard"], "_bucket", [F.col(c) for c in _GROUP], F.col("n"), "_before")
+        fitting = materialize(fitting.select(*_GROUP, "n", "held", "shard",
+                                             F.coalesce(F.col("_before") + F.col("n") <= F.col("home.free"), F.lit(False)).alias("fits")))
+        taken = fitting.where("fits").groupBy("shard").agg(F.sum("n").alias("n")).collect()
+        if not taken:
+            return placed, waiting
+        for row in taken:
+            room[row["shard"]] -= row["n"]
+        placed = placed.unionByName(fitting.where("fits").select(*_GROUP, "shard", "n"))
+        waiting = fitting.where("not fits").drop("shard", "fits")
+
+
+def _fill(loose: DataFrame, room: list[int], buckets: int) -> DataFrame:
+    """Parts of groups, and single documents, laid end to end into the room of the shards, the widest first."""
     free, at = [], 0
-    for shard, quota in enumerate(quotas):
-        free.append((shard, at, at := at + quota - used.get(shard, 0)))
-    loose = (singles.select(*_GROUP, F.lit(1).cast("bigint").alias("n"))
-             .unionByName(held.where("fits < n").select(*_GROUP, (F.col("n") - F.col("fits")).alias("n")))
-             .withColumn("_bucket", bucket))
-    loose = running_total(loose, [], "_bucket", [*order, F.col("n")], F.col("n"), "_from")
+    for shard in sorted(range(len(room)), key=lambda s: -room[s]):
+        free.append((shard, at, at := at + room[shard]))
+    loose = running_total(loose.withColumn("_bucket", _largest_first(buckets)), [], "_bucket", [F.col(c) for c in _GROUP], F.col("n"), "_from")
     gaps = F.array(*[F.struct(F.lit(s).alias("shard"), F.lit(a).cast("bigint").alias("a"), F.lit(b).cast("bigint").alias("b"))
                      for s, a, b in free])
     end = F.col("_from") + F.col("n")
     gap = F.explode(F.filter(gaps, lambda g: (g["a"] < end) & (g["b"] > F.col("_from"))))
-    filled = loose.withColumn("gap", gap).select(
+    return loose.withColumn("gap", gap).select(
         *_GROUP, F.col("gap.shard").alias("shard"), (F.least("gap.b", end) - F.greatest("gap.a", "_from")).alias("n"))
-    return filled.unionByName(held.where("fits > 0").select(*_GROUP, "shard", F.col("fits").alias("n")))
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS, id_column: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Shard of every document, and its place in the shard."""
     body = F.coalesce(F.col(text), F.lit(""))
     light = materialize(docs.select(F.col(id_column).alias("doc_id"), (F.octet_length(body) + 8).cast("bigint").alias("size"),
                                     F.crc32(body.cast("binary")).alias("text_crc32"), F.xxhash64(body).alias("_text")))
     rows = light.count()
     buckets = buckets_for(rows)
-    quotas = [rows // shards + (s < rows % shards) for s in range(shards)]
+    room = [rows // shards + (s < rows % shards) for s in range(shards)]
     start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.lit(shards)).cast("int")
-    spread = materialize(light.groupBy(*_GROUP, start.alias("shard")).agg(F.count(F.lit(1)).alias("n")))
-    totals = spread.groupBy(*_GROUP).agg(F.sum("n").alias("all"))
-    linked = materialize(spread.join(totals.where("all > 1"), _GROUP).drop("all"))
-    parts = materialize(_fill(_propagate(linked, quotas, rounds, buckets), totals.where("all = 1"), quotas, buckets))
+    spread = light.groupBy(*_GROUP, start.alias("shard")).agg(F.count(F.lit(1)).alias("n"))
+    groups = materialize(spread.groupBy(*_GROUP).agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("shard", "n"))).alias("held")))
+    placed, waiting = _propagate(groups.where("n > 1"), room, buckets)
+    loose = waiting.unionByName(groups.where("n = 1")).drop("held")
+    parts = materialize(placed.unionByName(_fill(loose, room, buckets)))
 
     mixed = F.xxhash64("doc_id", F.lit("slot"))
     ranked = running_total(light.withColumn("_bucket", F.pmod(mixed, F.lit(buckets))), _GROUP, "_bucket",

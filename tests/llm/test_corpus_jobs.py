@@ -136,6 +136,17 @@ def test_shards_are_even_and_keep_equal_texts(docs, texts, empty):
     assert sharding.shard_documents(empty, 4).count() == 0
 
 
+def test_shards_cut_only_groups_larger_than_a_shard(spark):
+    """A third of all rows share a text, and most others are in small groups."""
+    texts = ["common"] * 240 + [f"triple {i}" for i in range(100)] * 3 + [f"single {i}" for i in range(180)]
+    found = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), 24).collect()
+    shards = {}
+    for r in found:
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert len(found) == len(texts) and len(shards.pop("common")) == 8
+    assert all(len(s) == 1 for s in shards.values())
+
+
 def test_encoding_equals_the_tokenizers_library(docs, texts, empty):
     path = byte_pairs.vocabulary_path(os.environ["TOKENIZER_DIR"])
     library = Tokenizer.from_file(path)
