@@ -1,15 +1,15 @@
 """Score texts by prediction by partial matching, next to a word-frequency score.
 
-The model is a trie of byte contexts of up to ``ORDER`` bytes.  A context
+The model is a table of byte contexts of up to ``ORDER`` bytes.  A context
 predicts the bytes that followed it in training; for others it escapes to the
 context one byte shorter, in which the bytes already predicted are excluded.
-A context is kept when it holds at least one in ``CONTEXTS`` of all training
-bytes, which bounds the trie at any size of the corpus.  The end of a text is
-a symbol too, so the scores of all texts are one distribution.
+Every context seen ``LEAST_SEEN`` times counts, so the model grows with the
+corpus.  The end of a text is a symbol too, so the scores of all texts are one
+distribution.
 
 The base score takes each word's smoothed share of all training words.  The
-most frequent words are looked up in a table of bounded size that every task
-has, all others by a join.
+most frequent words, and the most frequent bytes in context, are looked up in
+tables of bounded size that every task has, all others by a join.
 
 Null texts count as empty: they hold the end alone.  Repeated rows are scored
 each; a row without an id counts as training text.
@@ -20,21 +20,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.arrays import LOWER, nested, padded, signed, slices, span_hashes, word_spans
 from pitchside.sources.storage import materialize
 
 ORDER = 4
-CONTEXTS = 8000
+LEAST_SEEN = 2
 FREQUENT_WORDS = 200_000
+FREQUENT_CODES = 400_000
 #: No UTF-8 text has this byte; it stands for the end of a text and for what lies before its start.
 END = 0xFF
-#: Bytes that are scored in step, and distinct counts that a task holds.
-LANE = 512
+#: Distinct counts that a task holds.
 HELD_COUNTS = 2_000_000
 
 
@@ -83,67 +82,39 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "kind int, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def frequent_contexts(counts: DataFrame, order: int = ORDER, contexts: int = CONTEXTS) -> pd.DataFrame:
-    """Bytes seen after each kept context, with counts: columns k (its length), context, symbol and n."""
-    lengths = F.explode(F.sequence(F.lit(0), F.lit(order)))
-    each = counts.select(F.col("key"), F.col("n"), lengths.alias("k"))
-    mask = F.expr("shiftleft(1L, 8 * k) - 1")
-    each = (each.select("k", F.shiftright("key", 8).bitwiseAND(mask).alias("context"), F.col("key").bitwiseAND(255).alias("symbol"), "n")
-            .groupBy("k", "context", "symbol").agg(F.sum("n").alias("n")))
-    nodes = each.groupBy("k", "context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("symbol", "n")).alias("seen"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    kept = nodes.where(F.col("total") * contexts >= total).select("k", "context", F.explode("seen").alias("s"))
-    return kept.select("k", "context", "s.symbol", "s.n").toPandas()
-
-
-class ByteModel:
-    """The trie as tables: log10 probability and next context for every context and byte."""
-
-    def __init__(self, seen: pd.DataFrame, order: int = ORDER):
-        self.order = order
-        levels = [np.unique(seen.context[seen.k == k].to_numpy(np.int64)) for k in range(order + 1)]
-        levels[0] = np.zeros(1, np.int64)
-        first = np.concatenate([[0], np.cumsum([len(x) for x in levels])])
-        chance = np.full((first[-1], 256), 1 / 256)
-        self.after = np.zeros((first[-1], 256), np.int32)
-        for k, codes in enumerate(levels):
-            rows = slice(first[k], first[k + 1])
-            if k:
-                shorter = first[k - 1] + np.searchsorted(levels[k - 1], codes & ((1 << 8 * (k - 1)) - 1))
-                chance[rows], self.after[rows] = chance[shorter], self.after[shorter]
-            own = seen[seen.k == k]
-            count = np.zeros((len(codes), 256))
-            count[np.searchsorted(codes, own.context.to_numpy(np.int64)), own.symbol.to_numpy(np.int64)] = own.n
-            kinds = (count > 0).sum(1, keepdims=True)
-            known = count.sum(1, keepdims=True) + kinds
-            left = np.where(count > 0, 0, chance[rows])
-            rest = left.sum(1, keepdims=True)
-            escape = np.where(kinds > 0, kinds / np.maximum(known, 1), 1.0)
-            seen_share = np.where(rest > 0, 1 - escape, 1.0)
-            chance[rows] = (seen_share * count / np.maximum(known - kinds, 1)
-                            + escape * left / np.where(rest > 0, rest, 1))
-            if k < order:
-                longer = levels[k + 1]
-                prefix = np.searchsorted(codes, longer >> 8)
-                ok = (prefix < len(codes)) & (codes[np.minimum(prefix, len(codes) - 1)] == longer >> 8)
-                self.after[first[k] + prefix[ok], longer[ok] & 255] = first[k + 1] + np.flatnonzero(ok)
-        self.log = np.log10(chance).astype(np.float32)
-
-    def score(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """log10 probability of every text with its end."""
-        stream, starts = padded(data, bounds, END, self.order)
-        lanes = -(-len(stream) // LANE)
-        grid = np.full(self.order + lanes * LANE, END, np.uint8)
-        grid[self.order:self.order + len(stream)] = stream
-        begin, state = np.arange(lanes) * LANE, np.zeros(lanes, np.int32)
-        found = np.zeros((LANE, lanes), np.float32)
-        for step in range(self.order + LANE):
-            symbols = grid[begin + step]
-            if step >= self.order:
-                found[step - self.order] = self.log[state, symbols]
-            state = self.after[state, symbols]
-        total = np.concatenate([[0], np.cumsum(found.T.ravel(), dtype=np.float64)])
-        return total[starts + np.diff(bounds) + 1] - total[starts]
+def byte_chances(counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """Count and log10 probability of each byte in its context; a count of 0 asks for a byte not seen there."""
+    chances = None
+    for k in range(order + 1):
+        codes = counts.groupBy(F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("key")).agg(F.sum("n").alias("n"))
+        if chances is None:
+            codes = codes.withColumn("shorter", F.lit(1 / 256))
+        else:
+            codes = codes.withColumn("suffix", F.col("key").bitwiseAND((1 << 8 * k) - 1)).join(
+                chances.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
+        context, seen = Window.partitionBy("context"), F.col("n") > 0
+        codes = codes.withColumn("context", F.shiftright("key", 8)).select(
+            "key", "n", "shorter", F.sum("n").over(context).alias("total"), F.count(F.when(seen, 1)).over(context).alias("kinds"),
+            F.sum(F.when(seen, F.col("shorter")).otherwise(0.0)).over(context).alias("excluded"))
+        escape = F.when(F.col("kinds") == 256, 0.0).otherwise(F.col("kinds") / (F.col("total") + F.col("kinds")))
+        chances = materialize(codes.select("key", "n", F.when(F.col("total") < LEAST_SEEN, F.col("shorter"))
+                                           .when(seen, (1 - escape) * F.col("n") / F.col("total"))
+                                           .otherwise(escape * F.col("shorter") / (1 - F.col("excluded"))).alias("chance")))
+    return chances.select("key", "n", F.log10("chance").alias("value"))
+
+
+def _look_up(found: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys the sorted table has, and their values, 0 for others."""
+    if not len(keys):
+        return np.zeros(len(found), bool), np.zeros(len(found))
+    place = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+    there = keys[place] == found
+    return there, np.where(there, values[place], 0)
+
+
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    total = np.concatenate([[0], np.cumsum(values)])
+    return total[bounds[1:]] - total[bounds[:-1]]
 
 
 def held_out(id_column: Column) -> Column:
@@ -160,37 +131,50 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     ends = training.count()
     total, kinds = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("c")).first()
     tokens, kinds = total + ends, kinds + (ends > 0)
+    asked = corpus_counts(rows.where("held_out")).withColumn("n", F.lit(0).cast("bigint"))
+    chances = byte_chances(materialize(counts.unionByName(asked).where("kind = 1")))
     top = words.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
-    shared = spark.sparkContext.broadcast((frequent_contexts(counts.where("kind = 1")), top.word.to_numpy(np.int64), top.c.to_numpy(np.float64)))
+    codes = chances.orderBy(F.desc("n"), "key").limit(FREQUENT_CODES).toPandas().sort_values("key")
+    shared = spark.sparkContext.broadcast((top.word.to_numpy(np.int64), np.log10(top.c.to_numpy(np.float64) + 0.1),
+                                           codes.key.to_numpy(np.int64), codes.value.to_numpy(np.float64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, keys, known_counts = shared.value
-        model, logs = ByteModel(seen), np.log10(known_counts + 0.1)
+        word_keys, word_values, code_keys, code_values = shared.value
         for batch in batches:
             for part, data, bounds in slices(batch, "text"):
-                scores = model.score(data, bounds)
+                in_context = signed(_contexts(data, bounds))
+                of_byte = np.concatenate([[0], np.cumsum(np.diff(bounds) + 1)])
+                common, score = _look_up(in_context, code_keys, code_values)
                 lowered = LOWER[data]
                 starts, ends_of, of_text = word_spans(lowered, bounds)
                 found = signed(span_hashes(lowered, starts, ends_of))
-                place = np.minimum(np.searchsorted(keys, found), max(0, len(keys) - 1))
-                frequent = keys[place] == found if len(keys) else np.zeros(len(found), bool)
-                value = np.where(frequent, logs[place], 0) if len(keys) else np.zeros(len(found))
-                sums, known = np.concatenate([[0], np.cumsum(value)]), np.concatenate([[0], np.cumsum(frequent)])
+                frequent, value = _look_up(found, word_keys, word_values)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), part.column(2), pa.array(np.diff(of_text) + 1),
-                     pa.array(known[of_text[1:]] - known[of_text[:-1]]), pa.array(sums[of_text[1:]] - sums[of_text[:-1]]),
-                     nested(found[~frequent], np.concatenate([[0], np.cumsum(~frequent)])[of_text]), pa.array(scores)],
-                    names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "rare", "score"])
+                     pa.array(_sums(frequent.astype(np.int64), of_text)), pa.array(_sums(value, of_text)),
+                     nested(found[~frequent], np.concatenate([[0], np.cumsum(~frequent)])[of_text]), pa.array(_sums(score, of_byte)),
+                     nested(in_context[~common], np.concatenate([[0], np.cumsum(~common)])[of_byte])],
+                    names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "rare", "common_score", "rare_codes"])
 
     numbered = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
-    scored = materialize(numbered.mapInArrow(run, "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, known bigint, base double, rare array<bigint>, score double"))
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
-            .groupBy("row").agg(F.count("c").alias("more"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.1)).alias("rest")))
+    scored = materialize(numbered.mapInArrow(run, "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, known bigint, base double, "
+                                                  "rare array<bigint>, common_score double, rare_codes array<bigint>"))
+    values = (words.select(F.lit(0).alias("kind"), F.col("word").alias("key"), F.log10(F.col("c") + 0.1).alias("value"))
+              .unionByName(chances.select(F.lit(1).alias("kind"), "key", "value")))
+    asked_for = [F.transform(name, lambda key, kind=kind: F.struct(F.lit(kind).alias("kind"), key.alias("key")))
+                 for kind, name in enumerate(["rare", "rare_codes"])]
+    is_word = F.col("kind") == 0
+    rare = (scored.select("row", F.explode(F.concat(*asked_for)).alias("one")).select("row", "one.kind", "one.key")
+            .join(values, ["kind", "key"], "left").groupBy("row")
+            .agg(F.count(F.when(is_word, F.col("value"))).alias("more"),
+                 F.sum(F.when(is_word, F.coalesce("value", F.log10(F.lit(0.1))))).alias("rest"),
+                 F.sum(F.when(~is_word, F.col("value"))).alias("rare_score")))
     share = np.log10(tokens + 0.1 * (kinds + 1))
     own = F.coalesce("base", F.lit(0.0)) + F.coalesce("rest", F.lit(0.0)) + float(np.log10(ends + 0.1))
     return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(tokens).cast("bigint").alias("train_tokens"), (own - F.col("n_tokens") * float(share)).alias("base_score"), "score")
+        F.lit(tokens).cast("bigint").alias("train_tokens"), (own - F.col("n_tokens") * float(share)).alias("base_score"),
+        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:

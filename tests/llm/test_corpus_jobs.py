@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitchside.llm import (byte_pairs, fingerprints, language_model, licenses, ngram_join, quality_rules,
@@ -182,9 +184,21 @@ def test_language_model_is_a_distribution(docs, texts, empty):
     found = language_model.score_texts(docs).collect()
     assert len(found) == len(texts) and all(r.score < 0 and r.base_score <= 0 for r in found)
     assert language_model.score_texts(empty).count() == 0
-    counts = language_model.corpus_counts(docs)
-    model = language_model.ByteModel(language_model.frequent_contexts(counts.where("kind = 1")))
-    assert np.allclose((10.0 ** model.log.astype(float)).sum(1), 1, atol=1e-3)
+    counts = language_model.corpus_counts(docs).where("kind = 1").select("key", "n")
+    every = counts.selectExpr("shiftright(key, 8) AS context").distinct().selectExpr("explode(sequence(context * 256, context * 256 + 255)) AS key", "0L AS n")
+    chances = language_model.byte_chances(counts.union(every))
+    sums = chances.groupBy(F.shiftright("key", 8)).agg(F.sum(F.pow(F.lit(10.0), "value")).alias("sum")).toPandas()["sum"]
+    assert len(sums) > 1000 and np.allclose(sums, 1, atol=1e-3)
+
+
+def test_language_model_learns_from_rare_contexts(spark):
+    """A made-up word, three times in 120,000 bytes of training text."""
+    ids = [i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 10]
+    held = next(i for i in range(100) if not zlib.crc32(str(i).encode()) % 10)
+    rare = "QWERTYUIOPASDFGHJKLZ"
+    rows = [(i, rare if n < 3 else " ".join(prose(i, 250))) for n, i in enumerate(ids)]
+    found = language_model.score_texts(spark.createDataFrame([*rows, (held, rare)], "doc_id bigint, text string"))
+    assert found.where("held_out").first().score > -12
 
 
 def test_toxicity_finds_unseen_forms(docs, texts, empty):
