@@ -31,8 +31,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    return source_mixing.mixed_documents(docs)
+    """Documents as often as the mix of sources takes them, in its order, which ``mix_slot`` and ``mix_place`` keep."""
+    return source_mixing.scheduled_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -5,10 +5,12 @@ often as its target asks and cut into blocks of equal length.  Van der Corput
 points, mapped through the cumulative block counts of the sources, deal the
 slots of the schedule to the sources, so that every stretch of the schedule
 holds them in nearly the wanted shares.  The slots of a source, ranked, take
-its blocks in turn.
+its blocks in turn.  Each piece of a document that a block holds is given with
+its slot and its place there, so the mix can be read in the order of the
+schedule.
 
 Null texts and texts without words have size 0 and are never taken.  Rows
-equal in id, source and text are laid out together and share what is taken.
+equal in id, source and text are laid out one after the other.
 A source is one value of the source column; null is the last source.  The
 order of documents depends on hashes alone, so reruns agree.
 """
@@ -83,7 +85,7 @@ class Mix:
         found = self.items.groupBy("_source").agg(F.sum(F.col("_size") * F.col("_rows")), F.sum("_rows")).collect()
         self.sizes = {r[0]: r[1] for r in found}
         self.targets = targets(self.sizes)
-        order = list(self.sizes)
+        order = sorted(self.sizes, key=lambda s: (s is None, s or ""))
         wanted = [round(self.targets[s]) for s in order]
         self.block_words = block_words
         self.slots = _slots(spark, [math.ceil(w / block_words) for w in wanted] or [0])
@@ -94,12 +96,14 @@ class Mix:
         place = F.xxhash64(F.lit("mix"), "_id", "_text")
         laid = (self.items.join(sources, F.col("_source").eqNullSafe(F.col("_name"))).drop("_name")
                 .withColumn("_place", place).withColumn("_bucket", F.pmod("_place", F.lit(buckets))))
-        self.laid = materialize(running_total(laid, ["_number"], "_bucket", [F.col("_place"), F.col("_id"), F.col("_text")],
-                                              F.col("_size") * F.col("_rows"), "_start"))
+        laid = running_total(laid, ["_number"], "_bucket", [F.col("_place"), F.col("_id"), F.col("_text")],
+                             F.col("_size") * F.col("_rows"), "_start")
+        self.laid = materialize(laid.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_rows") - 1)))
+                                .withColumn("_start", F.col("_start") + F.col("_copy") * F.col("_size")))
 
     def _occurrences(self) -> DataFrame:
         """Each time that the stream of a source, up to its target, comes to a document."""
-        size, length, wanted = F.col("_size") * F.col("_rows"), F.col("source_size"), F.col("_wanted")
+        size, length, wanted = F.col("_size"), F.col("source_size"), F.col("_wanted")
         last = F.floor((wanted - F.col("_start") - 1) / F.greatest(length, F.lit(1)))
         epochs = F.when((size > 0) & (F.col("_start") < wanted), F.sequence(F.lit(0).cast("bigint"), last))
         return (self.laid.withColumn("_epoch", F.explode(epochs))
@@ -107,18 +111,24 @@ class Mix:
                 .withColumn("_to", F.least(F.col("_from") + size, wanted)))
 
     def taken(self) -> DataFrame:
-        """Words that the schedule takes from each document, repeats counted."""
+        """Words that the schedule takes from each document, repeats counted, and the pieces that they come in."""
         block = self.block_words
         first, last = F.floor(F.col("_from") / block), F.floor((F.col("_to") - 1) / block)
         pieces = self._occurrences().withColumn("_block", F.explode(F.sequence(first, last)))
-        words = F.least("_to", (F.col("_block") + 1) * block) - F.greatest("_from", F.col("_block") * block)
-        return (pieces.join(self.slots, ["_number", "_block"])
-                .groupBy(*_found()).agg(F.sum(words).alias("_taken")))
+        begin = F.greatest(F.col("_from"), F.col("_block") * block)
+        words = F.least("_to", (F.col("_block") + 1) * block) - begin
+        piece = F.struct("slot", (begin - F.col("_block") * block).alias("place"), (begin - F.col("_from")).alias("first_word"), words.alias("words"))
+        return (pieces.join(self.slots, ["_number", "_block"]).groupBy(*_found(), F.col("_copy").alias("_found_copy"))
+                .agg(F.sum(words).alias("_taken"), F.array_sort(F.collect_list(piece)).alias("_pieces")))
 
-    def copies(self) -> DataFrame:
-        """How often the mix holds each document whole: once for each slot that takes its first word."""
-        begun = self._occurrences().withColumn("_block", F.floor(F.col("_from") / self.block_words))
-        return begun.join(self.slots, ["_number", "_block"]).groupBy(*_found()).agg(F.count(F.lit(1)).alias("_copies"))
+    def starts(self) -> DataFrame:
+        """Slot, and place in its block, of the first word of each document, each time that the mix holds it.
+
+        Equal rows have the places of the first of them.
+        """
+        begun = self._occurrences().where("_copy = 0").withColumn("_block", F.floor(F.col("_from") / self.block_words))
+        return begun.join(self.slots, ["_number", "_block"]).select(
+            *_found(), F.col("slot").alias("mix_slot"), (F.col("_from") - F.col("_block") * self.block_words).alias("mix_place"))
 
 
 def _found() -> list[Column]:
@@ -132,24 +142,27 @@ def _same(source: Column, id_column: Column, text_hash: Column) -> Column:
 
 
 def taken_words(docs: DataFrame) -> DataFrame:
-    """Size, source target and words taken for every row of ``docs``."""
+    """Size, source target, words taken and their pieces in the schedule for every row of ``docs``."""
     mix = Mix(docs)
-    joined = mix.laid.join(mix.taken(), _same(*[F.col(key) for key in _KEYS]), "left")
-    total, rows = F.coalesce("_taken", F.lit(0)), F.col("_rows")
-    return joined.select(
+    same = _same(*[F.col(key) for key in _KEYS]) & (F.col("_copy") == F.col("_found_copy"))
+    return mix.laid.join(mix.taken(), same, "left").select(
         F.col("_id").alias("doc_id"), F.col("_size").alias("size"), "source_size", "target",
-        F.explode(F.transform(F.sequence(F.lit(1), rows), lambda i: F.floor(total / rows)
-                              + F.when(i <= total % rows, 1).otherwise(0))).alias("taken"))
+        F.coalesce("_taken", F.lit(0)).alias("taken"), F.coalesce("_pieces", F.array()).alias("pieces"))
 
 
-def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """The documents of the mix, each as often as it is taken, with all their columns."""
-    copies = Mix(docs, id_column, source, text).copies()
+def scheduled_documents(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+    """The documents of the mix in the order of the schedule, each as often as it is taken, with ``mix_slot`` and ``mix_place``."""
     same = _same(F.col(source), F.col(id_column), F.xxhash64(F.col(text)))
-    return (docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    placed = docs.join(Mix(docs, id_column, source, text).starts(), same)
+    return (placed.select(*[F.col(f"`{c}`") for c in docs.columns], "mix_slot", "mix_place")
+            .repartitionByRange("mix_slot", "mix_place").sortWithinPartitions("mix_slot", "mix_place"))
+
+
+def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+    """The documents of the mix in the order of the schedule, with the columns of ``docs`` alone."""
+    return scheduled_documents(docs, id_column, source, text).drop("mix_slot", "mix_place")
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Words that a mix of all ``documents`` takes from each of them."""
+    """Words that a mix of all ``documents`` takes from each of them, and where they stand in it."""
     return taken_words(spark.read.parquet(f"{root}/documents.parquet"))

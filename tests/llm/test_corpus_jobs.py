@@ -129,6 +129,23 @@ def test_mix_meets_targets(docs, texts, empty):
     assert source_mixing.taken_words(empty).count() == 0
 
 
+def test_mix_follows_its_schedule(spark):
+    rows = [(i, " ".join(prose(i, 300)), "abc"[i % 3]) for i in range(180)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    pieces = sorted((p.slot, p.place, p.words, rows[r.doc_id][2]) for r in source_mixing.taken_words(docs).collect() for p in r.pieces)
+    slots = {}
+    for slot, place, taken, source in pieces:
+        filled, _ = slots.get(slot, (0, source))
+        assert place == filled and slots.get(slot, (0, source))[1] == source
+        slots[slot] = (filled + taken, source)
+    order = "".join(source for _, source in slots.values())
+    assert set(order) == set("abc") and not re.search(r"(.)\1\1", order)
+    mixed = [r.source for r in source_mixing.mixed_documents(docs).collect()]
+    for part in (mixed[:len(mixed) // 2], mixed[len(mixed) // 2:]):
+        assert all(abs(part.count(s) / len(part) - mixed.count(s) / len(mixed)) < 0.1 for s in "abc")
+    assert "".join(s for i, s in enumerate(mixed) if not i or mixed[i - 1] != s) == re.sub(r"(.)\1+", r"\1", order)
+
+
 def test_shards_are_even_and_keep_equal_texts(docs, texts, empty):
     found = sharding.shard_documents(docs, 4).collect()
     counts = [sorted(r.slot for r in found if r.shard == s) for s in range(4)]
