@@ -5,11 +5,11 @@ punctuation or a line's end.  A phrase scores by how often it occurs against
 what its parts would give by chance, at the cut where that is least.  Phrases
 that only ever occur inside a longer one are dropped.
 
-Counting takes three passes over the texts: words, pairs, and longer phrases.
-A phrase can't be frequent unless all the pairs in it are, nor a pair unless
-its words are, so each pass leaves out what the one before ruled out.  Tasks
-know the frequent ones from a bitmap of fixed size.  A phrase that meets
-another's bit is merely counted for nothing, so results never depend on it.
+Counting takes three passes over the texts: words, pairs by their hashes, and
+all phrases.  A phrase can't be frequent unless all the pairs in it are, nor a
+pair unless its words are, so each pass leaves out what the one before ruled
+out.  Tasks know the frequent ones from a bitmap of fixed size.  A phrase that
+meets another's bit is merely counted for nothing, so results never depend on it.
 
 The counts of frequent phrases are kept as streams.  In the order of first
 parts they are merged with the phrases to be scored, then again in the order
@@ -46,8 +46,10 @@ IS_GAP[[0x20, 0x09]] = True
 
 #: Bits of the map of frequent phrases: 8 MB.
 MAP_BITS = 1 << 26
+#: Bits by which pairs are told apart before their words are needed.
+PAIR_BITS = np.uint64((1 << 40) - 1)
 #: Distinct phrases that a task holds before it hands them on.
-HELD_PHRASES = 1_000_000
+HELD_PHRASES = 500_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,6 +96,18 @@ def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
+def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, pa.Array]]:
+    """The words of some texts at a time, with the language of each text."""
+    for batch in batches:
+        for part, data, bounds in slices(batch, "text"):
+            languages = part.column(0)
+            names = languages.dictionary_encode()
+            name_bytes = [str(v).encode() for v in names.dictionary.to_pylist()]
+            name_bounds = np.concatenate([[0], np.cumsum([len(b) for b in name_bytes])])
+            salts = span_hashes(np.frombuffer(b"".join(name_bytes), np.uint8), name_bounds[:-1], name_bounds[1:])
+            yield _Words(LOWER[data], bounds, salts[names.indices.to_numpy()]), languages
+
+
 def _merged(held: list[pa.Table]) -> pa.Table:
     """One row for each key, with the sum of its counts."""
     table = pa.concat_tables(held).combine_chunks()
@@ -102,58 +116,63 @@ def _merged(held: list[pa.Table]) -> pa.Table:
     return table.take(pa.array(example)).drop(["n"]).append_column("n", pa.array(counts))
 
 
-def phrase_counts(texts: DataFrame, lengths: range, frequent: np.ndarray | None = None) -> DataFrame:
-    """How often each phrase of these lengths occurs, by ``lang``.
-
-    With ``frequent``, the map of frequent phrases one word shorter than the
-    shortest length, a phrase is left out if any part of that length is missing there.
-    """
-    most = HELD_PHRASES
-    shared = None if frequent is None else texts.sparkSession.sparkContext.broadcast(frequent)
-
-    def found(words: _Words, languages: pa.Array) -> Iterator[pa.Table]:
-        if shared is not None:
-            part = lengths[0] - 1
-            hashes, whole = words.phrase_hashes(part)
-            known = whole & _has(shared.value, hashes)
-        for length in lengths:
-            hashes, whole = words.phrase_hashes(length)
+def _summed(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """The tables with counts of equal keys added up, as far as a task can hold them."""
+    held, rows = [], 0
+    for table in tables:
+        held.append(table)
+        rows += len(table)
+        if rows > HELD_PHRASES:
+            held = [_merged(held)]
+            rows = len(held[0])
+            if rows > HELD_PHRASES // 2:
+                yield from held[0].combine_chunks().to_batches()
+                held, rows = [], 0
+    if held:
+        yield from _merged(held).to_batches()
+
+
+def phrase_counts(texts: DataFrame, lengths: range, pairs: np.ndarray | None = None) -> DataFrame:
+    """How often each phrase of these lengths occurs, by ``lang``; without those that hold a pair missing in the map ``pairs``."""
+    shared = None if pairs is None else texts.sparkSession.sparkContext.broadcast(pairs)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for words, languages in _words_of(batches):
             if shared is not None:
-                for j in range(length - part + 1):
-                    whole &= known[j:len(whole) + j]
-            first = np.flatnonzero(whole)
-            keys, example, counts = np.unique(hashes[first], return_index=True, return_counts=True)
-            first = first[example]
-            yield pa.table({"lang": languages.take(pa.array(words.of_text[first])), "phrase": words.texts(first, length),
-                            "key": signed(keys), "n": counts})
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
-        for batch in batches:
-            for part, data, bounds in slices(batch, "text"):
-                languages = part.column(0)
-                names = languages.dictionary_encode()
-                name_bytes = [str(v).encode() for v in names.dictionary.to_pylist()]
-                name_bounds = np.concatenate([[0], np.cumsum([len(b) for b in name_bytes])])
-                salts = span_hashes(np.frombuffer(b"".join(name_bytes), np.uint8), name_bounds[:-1], name_bounds[1:])
-                words = _Words(LOWER[data], bounds, salts[names.indices.to_numpy()])
-                for table in found(words, languages):
-                    held.append(table)
-                    rows += len(table)
-                if rows > most:
-                    held = [_merged(held)]
-                    rows = len(held[0])
-                    if rows > most // 2:
-                        yield from held[0].combine_chunks().to_batches()
-                        held, rows = [], 0
-        if held:
-            yield from _merged(held).to_batches()
-
-    rows = texts.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    return (rows.mapInArrow(run, "lang string, phrase string, key bigint, n bigint")
+                hashes, whole = words.phrase_hashes(2)
+                known = whole & _has(shared.value, hashes)
+            for length in lengths:
+                hashes, whole = words.phrase_hashes(length)
+                if shared is not None:
+                    for j in range(length - 1):
+                        whole &= known[j:len(whole) + j]
+                first = np.flatnonzero(whole)
+                keys, example, counts = np.unique(hashes[first], return_index=True, return_counts=True)
+                first = first[example]
+                yield pa.table({"lang": languages.take(pa.array(words.of_text[first])), "phrase": words.texts(first, length),
+                                "key": signed(keys), "n": counts})
+
+    return (texts.mapInArrow(lambda batches: _summed(found(batches)), "lang string, phrase string, key bigint, n bigint")
             .groupBy("lang", "phrase").agg(F.min("key").alias("key"), F.sum("n").alias("n")))
 
 
+def pair_counts(texts: DataFrame, words: np.ndarray) -> DataFrame:
+    """How often pairs of words in the map ``words`` occur, by the low bits of their keys alone.
+
+    Two pairs may share these bits, so the counts can only be too high.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(words)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for words, _ in _words_of(batches):
+            hashes, whole = words.phrase_hashes(2)
+            known = _has(shared.value, words.hashes)
+            keys, counts = np.unique(hashes[whole & known[:-1] & known[1:]] & PAIR_BITS, return_counts=True)
+            yield pa.table({"key": signed(keys), "n": counts})
+
+    return texts.mapInArrow(lambda batches: _summed(found(batches)), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
+
 def frequency_map(phrases: DataFrame) -> np.ndarray:
     """Bitmap of the keys of ``phrases``, of fixed size whatever their number."""
     place = F.col("key").bitwiseAND(MAP_BITS - 1)
@@ -201,13 +220,12 @@ def most_in_longer(counts: DataFrame) -> DataFrame:
 def mine_phrases(docs: DataFrame, text: str = "text", language: str = "lang", least_count: int = LEAST_COUNT,
                  reported: int = REPORTED) -> DataFrame:
     """The best phrases of two to ``LONGEST`` words by language, ranked from 1."""
-    texts = docs.select(F.col(language).cast("string").alias("lang"), F.col(text).alias("text"))
+    texts = docs.select(F.coalesce(F.col(language).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
     often = F.col("n") >= least_count
     all_words = materialize(phrase_counts(texts, range(1, 2)))
     words = all_words.where(often)
-    pairs = materialize(phrase_counts(texts, range(2, 3), frequency_map(words)).where(often))
-    longer = materialize(phrase_counts(texts, range(3, LONGEST + 1), frequency_map(pairs)).where(often))
-    counts = words.unionByName(pairs).unionByName(longer)
+    pairs = frequency_map(pair_counts(texts, frequency_map(words)).where(often))
+    counts = words.unionByName(materialize(phrase_counts(texts, range(2, LONGEST + 1), pairs).where(often)))
     totals = all_words.groupBy("lang").agg(F.sum("n").alias("total"))
 
     scored = scored_phrases(counts, totals).join(most_in_longer(counts).hint("merge"), ["lang", "phrase"], "left")

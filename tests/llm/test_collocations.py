@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pitchside.llm import collocations
@@ -68,13 +69,21 @@ def test_phrases_equal_a_plain_count(spark, rows, least, reported):
     assert len(found) == len(set(found)) and set(found) == plain_version(rows, least, reported)
 
 
-def test_counts_do_not_depend_on_what_a_task_holds(spark, rows, monkeypatch):
+def test_crowded_maps_change_nothing(spark, rows, monkeypatch):
     docs = spark.createDataFrame(rows, SCHEMA)
     whole = {tuple(r) for r in collocations.mine_phrases(docs, least_count=3).collect()}
-    monkeypatch.setattr(collocations, "HELD_PHRASES", 50)
     monkeypatch.setattr(collocations, "MAP_BITS", 64)
     assert {tuple(r) for r in collocations.mine_phrases(docs, least_count=3).collect()} == whole
 
 
+def test_a_full_task_hands_on_its_counts(monkeypatch):
+    monkeypatch.setattr(collocations, "HELD_PHRASES", 10)
+    tables = [pa.table({"key": np.arange(i, i + 6), "n": np.ones(6, np.int64)}) for i in range(20)]
+    summed = Counter()
+    for batch in collocations._summed(iter(tables)):
+        summed.update(dict(zip(*batch.to_pydict().values())))
+    assert summed == Counter(k for t in tables for k in t["key"].to_pylist())
+
+
 def test_empty_table(spark):
     assert collocations.mine_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
