@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pitchside.llm.arrays import LOWER, nested, padded, signed, slices, span_hashes, word_spans
 from pitchside.sources.storage import materialize
 
-ORDER = 4
+ORDER = 5
 LEAST_SEEN = 2
 FREQUENT_WORDS = 200_000
 FREQUENT_CODES = 400_000
@@ -96,13 +96,24 @@ def byte_chances(counts: DataFrame, order: int = ORDER) -> DataFrame:
         codes = codes.withColumn("context", F.shiftright("key", 8)).select(
             "key", "n", "shorter", F.sum("n").over(context).alias("total"), F.count(F.when(seen, 1)).over(context).alias("kinds"),
             F.sum(F.when(seen, F.col("shorter")).otherwise(0.0)).over(context).alias("excluded"))
-        escape = F.when(F.col("kinds") == 256, 0.0).otherwise(F.col("kinds") / (F.col("total") + F.col("kinds")))
+        escape = F.when(F.col("kinds") == 256, 0.0).otherwise(F.col("kinds") / (2 * F.col("total")))
         chances = materialize(codes.select("key", "n", F.when(F.col("total") < LEAST_SEEN, F.col("shorter"))
-                                           .when(seen, (1 - escape) * F.col("n") / F.col("total"))
+                                           .when(seen, (F.col("n") - escape * F.col("total") / F.col("kinds")) / F.col("total"))
                                            .otherwise(escape * F.col("shorter") / (1 - F.col("excluded"))).alias("chance")))
     return chances.select("key", "n", F.log10("chance").alias("value"))
 
 
+def most_frequent(counts: DataFrame, count: str, most: int) -> pa.Table:
+    """Rows from the highest count down, whole counts at a time, up to ``most`` rows.
+
+    Only how many rows have each count is sorted, not the rows.
+    """
+    many = counts.where(F.col(count) > 0).groupBy(F.col(count).alias("least")).agg(F.count(F.lit(1)).alias("rows"))
+    down = many.withColumn("so_far", F.sum("rows").over(Window.orderBy(F.desc("least"))))
+    least = down.where(F.col("so_far") <= most).agg(F.min("least")).first()[0]
+    return counts.where(F.lit(False) if least is None else F.col(count) >= least).toArrow()
+
+
 def _look_up(found: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys the sorted table has, and their values, 0 for others."""
     if not len(keys):
@@ -133,10 +144,10 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     tokens, kinds = total + ends, kinds + (ends > 0)
     asked = corpus_counts(rows.where("held_out")).withColumn("n", F.lit(0).cast("bigint"))
     chances = byte_chances(materialize(counts.unionByName(asked).where("kind = 1")))
-    top = words.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
-    codes = chances.orderBy(F.desc("n"), "key").limit(FREQUENT_CODES).toPandas().sort_values("key")
-    shared = spark.sparkContext.broadcast((top.word.to_numpy(np.int64), np.log10(top.c.to_numpy(np.float64) + 0.1),
-                                           codes.key.to_numpy(np.int64), codes.value.to_numpy(np.float64)))
+    top = most_frequent(words, "c", FREQUENT_WORDS).sort_by("word")
+    codes = most_frequent(chances, "n", FREQUENT_CODES).sort_by("key")
+    shared = spark.sparkContext.broadcast((top["word"].to_numpy(), np.log10(top["c"].to_numpy() + 0.1),
+                                           codes["key"].to_numpy(), codes["value"].to_numpy()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_keys, word_values, code_keys, code_values = shared.value
@@ -161,10 +172,12 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
                                                   "rare array<bigint>, common_score double, rare_codes array<bigint>"))
     values = (words.select(F.lit(0).alias("kind"), F.col("word").alias("key"), F.log10(F.col("c") + 0.1).alias("value"))
               .unionByName(chances.select(F.lit(1).alias("kind"), "key", "value")))
-    asked_for = [F.transform(name, lambda key, kind=kind: F.struct(F.lit(kind).alias("kind"), key.alias("key")))
-                 for kind, name in enumerate(["rare", "rare_codes"])]
+
+    def asked(name: str, kind: int) -> Column:
+        return F.transform(name, lambda key: F.struct(F.lit(kind).alias("kind"), key.alias("key")))
+
     is_word = F.col("kind") == 0
-    rare = (scored.select("row", F.explode(F.concat(*asked_for)).alias("one")).select("row", "one.kind", "one.key")
+    rare = (scored.select("row", F.explode(F.concat(asked("rare", 0), asked("rare_codes", 1))).alias("one")).select("row", "one.kind", "one.key")
             .join(values, ["kind", "key"], "left").groupBy("row")
             .agg(F.count(F.when(is_word, F.col("value"))).alias("more"),
                  F.sum(F.when(is_word, F.coalesce("value", F.log10(F.lit(0.1))))).alias("rest"),
