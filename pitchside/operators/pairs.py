@@ -27,6 +27,12 @@ def _win_of(club: Column) -> Column:
     return F.coalesce(won, F.lit(False)).cast("int")
 
 
+def _result_win_of(club: Column) -> Column:
+    """1 when the result letter gives ``club`` the match, else 0."""
+    won = F.when(F.col("HomeTeam") == club, F.col("FTR") == "H").when(F.col("AwayTeam") == club, F.col("FTR") == "A")
+    return F.coalesce(won, F.lit(False)).cast("int")
+
+
 def running_h2h_expr() -> Column:
     """Home club's win share over earlier meetings of the pair; 0.5 for the first."""
     w = (Window.partitionBy(_low(), _high()).orderBy("Date", "HomeTeam", "league")
@@ -59,11 +65,11 @@ def pair_records(matches: DataFrame) -> DataFrame:
 
 
 def pair_totals(matches: DataFrame) -> DataFrame:
-    """Per unordered pair: meetings and wins of each of the two clubs."""
+    """Per unordered pair: meetings, and wins of each of the two clubs by the result letter."""
     return (matches.groupBy(_low().alias("_low"), _high().alias("_high"))
             .agg(F.count(F.lit(1)).alias("_meetings"),
-                 F.sum(_win_of(_low())).alias("_wins_low"),
-                 F.sum(_win_of(_high())).alias("_wins_high")))
+                 F.sum(_result_win_of(_low())).alias("_wins_low"),
+                 F.sum(_result_win_of(_high())).alias("_wins_high")))
 
 
 def head_to_head_rates(fixtures: DataFrame, matches: DataFrame,

@@ -259,8 +259,8 @@ VALIDATE_FIXTURES = REQUESTS_CTE + "\nSELECT * FROM validated\n"
 HEAD_TO_HEAD_RATES = REQUESTS_CTE + r""",
 met AS (
   SELECT v.request_id, count(h.league) AS meetings,
-    count(*) FILTER (WHERE (h."HomeTeam" = v.home_team AND h."FTHG" > h."FTAG")
-                        OR (h."AwayTeam" = v.home_team AND h."FTAG" > h."FTHG")) AS wins
+    count(*) FILTER (WHERE (h."HomeTeam" = v.home_team AND h."FTR" = 'H')
+                        OR (h."AwayTeam" = v.home_team AND h."FTR" = 'A')) AS wins
   FROM validated v LEFT JOIN h ON least(h."HomeTeam", h."AwayTeam") = least(v.home_team, v.away_team)
     AND greatest(h."HomeTeam", h."AwayTeam") = greatest(v.home_team, v.away_team)
   WHERE v.error IS NULL GROUP BY v.request_id

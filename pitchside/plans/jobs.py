@@ -8,6 +8,7 @@ table of the match store write it there and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.paths import league_of, season_from_path, source_kind
 from pitchside.operators import enrich, leaderboards, matches, pairs, referees, squads, teams
 from pitchside.plans import features, scoring, training
+from pitchside.sources.match_store import MatchStore
 from pitchside.sources.pressing import PRESSING_LOG_COLUMNS, flatten_pressing_payloads
 from pitchside.sources.sinks import table_exists, write_table
 from pitchside.sources.storage import dataset_store, materialize
@@ -83,17 +85,15 @@ def feature_table(spark: SparkSession, root: str,
     return materialize(feature_plan(spark, root, as_of, history))
 
 
-def table_path(spark: SparkSession, root: str, name: str) -> str:
-    """Where the stored table ``name`` of a data folder lies."""
-    return f"{dataset_store(spark, root)}/tables/{name}"
+def match_store(spark: SparkSession, root: str) -> MatchStore:
+    """The stored tables of a data folder."""
+    return MatchStore(spark, f"{dataset_store(spark, root)}/tables")
 
 
 def stored(spark: SparkSession, root: str, name: str, table: DataFrame,
            partition_by: list[str] | None = None) -> DataFrame:
     """Write a table under its name, replacing its predecessor, and read it back."""
-    path = table_path(spark, root, name)
-    write_table(table, path, partition_by=partition_by)
-    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+    return match_store(spark, root).replace(name, table, partition_by)
 
 
 # ---------------------------------------------------------------- ingestion
@@ -326,15 +326,30 @@ def match_differentials(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- enrichment
 
+def _kept_enrichment(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Match history with these columns as the stored match table has them, for matches that it holds."""
+    h = stored_history(spark, root)
+    store = match_store(spark, root)
+    if not store.has(["matches"]):
+        return h
+    known = store.read("matches").select(*KEY, F.struct(*columns).alias("_known"))
+    joined = h.join(known, KEY, "left")
+    return joined.select(*[F.when(F.col("_known").isNotNull(), F.col(f"_known.{c}")).otherwise(F.col(c)).alias(c)
+                           if c in columns else F.col(c) for c in h.columns])
+
+
 def enrich_pressing(spark: SparkSession, root: str) -> DataFrame:
-    out = enrich.enrich_pressing(match_history(spark, root), pressing_log(spark, root)).drop("_pressing_hit")
-    return stored(spark, root, "matches_with_pressing", out).select(*KEY, "Home_PPDA", "Away_PPDA")
+    """Match pressing figures from the log; the stored match table takes them and keeps its referees."""
+    h = _kept_enrichment(spark, root, ["Referee"])
+    out = enrich.enrich_pressing(h, pressing_log(spark, root)).select(*h.columns)
+    return stored(spark, root, "matches", out).select(*KEY, "Home_PPDA", "Away_PPDA")
 
 
 def enrich_referees(spark: SparkSession, root: str) -> DataFrame:
-    out = enrich.enrich_referees(match_history(spark, root), referee_days(spark, root))
-    out = out.drop("_referee_hit", "_pick", "_candidates", "_referees")
-    return stored(spark, root, "matches_with_referees", out).select(*KEY, "Referee")
+    """Match referees from the log; the stored match table takes them and keeps its pressing figures."""
+    h = _kept_enrichment(spark, root, ["Home_PPDA", "Away_PPDA"])
+    out = enrich.enrich_referees(h, referee_days(spark, root)).select(*h.columns)
+    return stored(spark, root, "matches", out).select(*KEY, "Referee")
 
 
 def _both_enrichments(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -371,6 +386,52 @@ def reconcile_team_names(spark: SparkSession, root: str) -> DataFrame:
     return enrich.reconcile_team_names(match_history(spark, root), log, t.team_aliases)
 
 
+# ---------------------------------------------------------------- the whole store
+
+STORED_TABLES = ("matches", "scorers", "assists", "squad_players", "squad_health", "features")
+EXPORTED = ("matches", "scorers", "assists", "squad_health", "features")
+HOME_ADVANTAGE = """
+    SELECT league, count(*) AS matches, count_if(FTR = 'H') AS home_wins, count_if(FTR = 'D') AS draws,
+           count_if(FTR = 'A') AS away_wins, count_if(FTR = 'H') / count(*) AS home_win_share
+    FROM matches WHERE season = :season AND FTR IS NOT NULL GROUP BY league"""
+
+
+def refresh_match_store(spark: SparkSession, root: str, as_of: dt.date | str = squads.DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild all stored tables from the landed files and let them count together.
+
+    Each table is built from those stored before it, so edited injuries reach
+    squad health and features.  If the run fails, the earlier tables stay.
+    """
+    t, store, written = Landed(spark, root), match_store(spark, root), {}
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        written[name] = store.write(name, table, export=name in EXPORTED)
+        return spark.read.parquet(written[name]["path"])
+
+    history = write("matches", match_history(spark, root))
+    boards = materialize(board_table(spark, root))
+    scorers, assists = (write(name, boards.filter(F.col("kind") == name)) for name in ("scorers", "assists"))
+    players = write("squad_players", squads.apply_edits(squads.ingest_rosters(t.roster_rows), squads.latest_edits(t.roster_edits)))
+    write("squad_health", squads.squad_health(players, as_of))
+    offense = leaderboards.offense_index(scorers.unionByName(assists))
+    write("features", features.build_feature_table(history, *features.club_dimensions(players, offense, as_of)))
+    store.publish(written)
+    counts = [store.read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name in STORED_TABLES]
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
+def query_match_store(spark: SparkSession, root: str, statement: str = HOME_ADVANTAGE,
+                      parameters: dict[str, object] | None = None) -> DataFrame:
+    """Run one SQL statement over the stored tables, by default how much playing at home counted in a season.
+
+    The tables are built first only where some are missing.
+    """
+    store = match_store(spark, root)
+    if not store.has(STORED_TABLES):
+        refresh_match_store(spark, root)
+    return store.query(statement, parameters if parameters is not None else {"season": "25-26"})
+
+
 # ---------------------------------------------------------------- training and scoring
 # Fitted models, dictionaries, metrics and holdout predictions are written
 # under the storage root (see pitchside.sources.storage); jobs that only

@@ -21,8 +21,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Export ``df`` as CSV with a header line."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Export ``df`` as CSV with a header line; text keeps its padding and doubles its quotes."""
+    (df.write.mode(mode).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -32,14 +33,3 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(conf)
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
-
-
-def load_table(spark: SparkSession, path: str, csv_fallback: str | None = None,
-               schema: str | None = None) -> DataFrame:
-    """Read a stored table, or its CSV export when the table is absent."""
-    if csv_fallback is not None and not table_exists(spark, path):
-        reader = spark.read.option("header", True)
-        if schema:
-            reader = reader.schema(schema)
-        return reader.csv(csv_fallback)
-    return spark.read.parquet(path)

@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from pitchside.operators import referees
+from pitchside.operators import pairs, referees, squads
 from pitchside.operators.ranking import exact_median
 from pitchside.plans import jobs
 from pitchside.sources.storage import drop_materialized, materialize
+from pitchside.sources.tables import Landed
 
 
 @pytest.mark.parametrize("job, name", [
@@ -21,7 +22,7 @@ def test_a_rerun_replaces_the_stored_table(spark, data_root, job, name):
     root = f"{data_root}/sf0.001"
     first = job(spark, root).count()
     again = job(spark, root)
-    kept = spark.read.parquet(jobs.table_path(spark, root, name)).select(*again.columns)
+    kept = jobs.match_store(spark, root).read(name).select(*again.columns)
     assert first == again.count() == kept.count()
     assert again.exceptAll(kept).count() == 0
 
@@ -30,10 +31,69 @@ def test_edits_are_stored_with_health_and_ignored_ones_are_counted(spark, data_r
     root = f"{data_root}/sf0.001"
     edited = jobs.apply_roster_edits(spark, root)
     assert edited.filter("edited").count() > 0
-    players = spark.read.parquet(jobs.table_path(spark, root, "squad_players"))
-    health = spark.read.parquet(jobs.table_path(spark, root, "squad_health"))
+    players = jobs.match_store(spark, root).read("squad_players")
+    health = jobs.match_store(spark, root).read("squad_health")
     assert health.count() == players.select("team").distinct().count()
-    assert spark.read.parquet(jobs.table_path(spark, root, "ignored_edits")).count() == 1
+    assert jobs.match_store(spark, root).read("ignored_edits").count() == 1
+
+
+def test_a_refresh_stores_and_exports_all_tables(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    rows = {r.table_name: r.rows for r in jobs.refresh_match_store(spark, root).collect()}
+    store, landed = jobs.match_store(spark, root), Landed(spark, root)
+    assert set(rows) == set(jobs.STORED_TABLES) and 0 < rows["features"] <= rows["matches"]
+    assert rows["scorers"] == landed.scorer_rows.count() and rows["assists"] == landed.assist_rows.count()
+    assert rows["squad_players"] == landed.roster_rows.count()
+    edited = store.read("squad_players").filter("edited")
+    assert edited.count() > 0
+    assert store.read("squad_health").exceptAll(squads.squad_health(store.read("squad_players"))).count() == 0
+    earlier = store.read("matches")
+    assert {r.table_name: r.rows for r in jobs.refresh_match_store(spark, root).collect()} == rows
+    assert earlier.exceptAll(store.read("matches")).count() == 0
+    for name in jobs.EXPORTED:
+        exported = dict(store.entries()[name], path=f"{store.folder}/nowhere")
+        assert store._read(exported).exceptAll(store.read(name)).count() == 0
+
+
+def test_a_failed_refresh_leaves_the_tables_before_it(spark, data_root, monkeypatch):
+    root = f"{data_root}/sf0.001"
+    jobs.append_incoming_matches(spark, root)
+    before = jobs.match_store(spark, root).entries()
+    monkeypatch.setattr(jobs.squads, "squad_health", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        jobs.refresh_match_store(spark, root)
+    assert jobs.match_store(spark, root).entries() == before
+
+
+def test_queries_bind_parameters_as_values(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    found = jobs.query_match_store(spark, root).collect()
+    matches = jobs.match_store(spark, root).read("matches").filter("season = '25-26' AND FTR IS NOT NULL")
+    assert sum(r.matches for r in found) == matches.count() > 0
+    assert all(r.home_wins + r.draws + r.away_wins == r.matches for r in found)
+    for season in ("25-26' OR '1'='1", "'; DROP VIEW matches; --", None):
+        assert jobs.query_match_store(spark, root, parameters={"season": season}).count() == 0
+    assert not spark.catalog.tableExists("matches")
+
+
+def test_both_enrichments_land_in_the_match_table(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    rows = jobs.append_incoming_matches(spark, root).count()
+    pressed, reffed = jobs.enrich_pressing(spark, root), jobs.enrich_referees(spark, root)
+    matches = jobs.match_store(spark, root).read("matches")
+    assert matches.count() == rows and matches.filter("season IS NULL").count() == 0
+    assert pressed.exceptAll(matches.select(*pressed.columns)).count() == 0
+    assert reffed.exceptAll(matches.select(*reffed.columns)).count() == 0
+
+
+def test_past_meetings_count_result_letters(spark):
+    """Made-up matches, one with a result letter and no goals, one with goals and no letter."""
+    day = dt.date(2024, 9, 1)
+    rows = [("L1", day, "A", "B", "H", None, None), ("L1", day, "B", "A", None, 0, 3), ("L1", day, "B", "A", "A", 1, 2), ("L1", day, "A", "B", "D", 1, 1)]
+    matches = spark.createDataFrame(rows, "league string, Date date, HomeTeam string, AwayTeam string, FTR string, FTHG int, FTAG int")
+    fixtures = spark.createDataFrame([(1, "A", "B"), (2, "B", "A"), (3, "A", "C")], "request_id bigint, home_team string, away_team string")
+    found = {r.request_id: (r.meetings, r.h2h_home_win_rate) for r in pairs.head_to_head_rates(fixtures, matches).collect()}
+    assert found == {1: (4, 0.5), 2: (4, 0.0), 3: (0, 0.5)}
 
 
 def test_fixtures_need_a_stored_model(spark, tmp_path):
