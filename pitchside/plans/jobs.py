@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions.paths import league_of, season_from_path, source_kind
-from pitchside.operators import enrich, leaderboards, matches, pairs, referees, squads, teams
+from pitchside.operators import enrich, leaderboards, matches, pairs, referees, squads, standings, teams
 from pitchside.plans import features, scoring, training
 from pitchside.sources.match_store import MatchStore
 from pitchside.sources.pressing import PRESSING_LOG_COLUMNS, flatten_pressing_payloads
@@ -573,19 +573,79 @@ def head_to_head_rates(spark: SparkSession, root: str) -> DataFrame:
         "request_id", "meetings", "h2h_home_win_rate")
 
 
-def score_fixtures(spark: SparkSession, root: str) -> DataFrame:
-    """Score every fixture request with the model that :func:`train_outcome_model` stored."""
+def trained_store(spark: SparkSession, root: str) -> str:
+    """Where the trained model lies; an error where there is none."""
     store = f"{dataset_store(spark, root)}/trained"
     if not table_exists(spark, f"{store}/metrics"):
         raise RuntimeError(f"no trained outcome model in {store}; run train_outcome_model first")
+    return store
+
+
+def _fixture_inputs(spark: SparkSession, root: str, store: str, requests: DataFrame,
+                    h: DataFrame, ft: DataFrame, health: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validated requests, and the model's inputs for those accepted."""
+    validated = materialize(scoring.validate_fixtures(requests, Landed(spark, root).team_aliases, scoring.latest_team_state(ft)))
+    dictionary = spark.read.parquet(f"{store}/dictionary")
+    return validated, scoring.fixture_features(validated.filter(F.col("error").isNull()), ft, h, health, dictionary)
+
+
+def score_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    """Score every fixture request with the model that :func:`train_outcome_model` stored."""
+    store = trained_store(spark, root)
     h = stored_history(spark, root)
     ft = feature_table(spark, root, history=h)
     health = squads.squad_health(player_table(spark, root))
-    validated = _validated(spark, root, ft)
-    dictionary = spark.read.parquet(f"{store}/dictionary")
-    model = training.OutcomeModel.load(f"{store}/model")
-    valid = validated.filter(F.col("error").isNull())
-    inputs = scoring.fixture_features(valid, ft, h, health, dictionary)
-    scored = model.transform(inputs.select("request_id", "features"))
+    validated, inputs = _fixture_inputs(spark, root, store, Landed(spark, root).fixture_requests, h, ft, health)
+    scored = training.OutcomeModel.load(f"{store}/model").transform(inputs.select("request_id", "features"))
     return stored(spark, root, "predictions",
                   scoring.score_table(validated, scored, scoring.latest_team_state(ft), health))
+
+
+def fixture_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 79 model inputs of every valid fixture request, coded by the stored dictionary."""
+    h = stored_history(spark, root)
+    ft = feature_table(spark, root, history=h)
+    health = squads.squad_health(player_table(spark, root))
+    _, inputs = _fixture_inputs(spark, root, trained_store(spark, root), Landed(spark, root).fixture_requests, h, ft, health)
+    return inputs.select("request_id", *training.MODEL_INPUTS)
+
+
+def rank_model_features(spark: SparkSession, root: str) -> DataFrame:
+    """The stored model's inputs by how much it relies on them."""
+    return training.input_importance(spark, trained_store(spark, root))
+
+
+# ---------------------------------------------------------------- league tables
+
+def season_standings(spark: SparkSession, root: str) -> DataFrame:
+    return standings.season_standings(match_history(spark, root))
+
+
+def _open_matches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Matches of the latest seasons, and outcome chances of those without a result from the stored model."""
+    store = trained_store(spark, root)
+    h = stored_history(spark, root)
+    latest = materialize(standings.latest_seasons(h))
+    left = latest.filter(F.col("FTHG").isNull() | F.col("FTAG").isNull())
+    left = materialize(left.withColumn("request_id", F.monotonically_increasing_id()))
+    requests = left.select(
+        "request_id", F.col("HomeTeam").alias("home_team"), F.col("AwayTeam").alias("away_team"),
+        *[F.lit(None).cast("int").alias(f"{side}_rest_days") for side in ("home", "away")],
+        *[F.col(c).alias(c.lower()) for c in matches.ODDS], F.col("Referee").alias("referee"))
+    ft = feature_table(spark, root, history=h)
+    health = squads.squad_health(player_table(spark, root))
+    _, inputs = _fixture_inputs(spark, root, store, requests, h, ft, health)
+    scored = training.OutcomeModel.load(f"{store}/model").transform(inputs.select("request_id", "features"))
+    chances = scored.select("request_id", F.col("prob_home").alias("home"), F.col("prob_draw").alias("draw"), F.col("prob_away").alias("away"))
+    return latest, materialize(left.select("request_id", "league", "season", "HomeTeam", "AwayTeam").join(chances, "request_id", "left"))
+
+
+def project_final_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Each league's final table, as the stored model expects it."""
+    return standings.projected_standings(*_open_matches(spark, root))
+
+
+def final_position_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Every club's chance of each final place, by the stored model."""
+    latest, chances = _open_matches(spark, root)
+    return standings.final_position_odds(standings.projected_standings(latest, chances), chances)
