@@ -90,12 +90,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def drop_materialized(spark: SparkSession) -> None:
-    """Delete the tables that :func:`materialize` wrote in this process.
+@contextmanager
+def tables_noted(tables: list[str]) -> Iterator[None]:
+    """Inside, :func:`materialize` notes its tables in ``tables``, so that they can be dropped apart from others."""
+    start = len(_materialized)
+    try:
+        yield
+    finally:
+        tables += _materialized[start:]
+        del _materialized[start:]
+
+
+def drop_materialized(spark: SparkSession, tables: list[str] | None = None) -> None:
+    """Delete the tables that :func:`materialize` wrote in this process, or those noted in ``tables``.
 
     Call it when the results built on them have been written or read.
     """
+    tables = _materialized if tables is None else tables
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    while _materialized:
-        path = jvm.org.apache.hadoop.fs.Path(_materialized.pop())
+    while tables:
+        path = jvm.org.apache.hadoop.fs.Path(tables.pop())
         path.getFileSystem(conf).delete(path, True)
