@@ -36,9 +36,9 @@ from pitchside.sources.storage import materialize
 WORDS = 5
 PERCENT = 80
 GROUPS = 256
-#: Documents, about, in which common n-grams are looked for, and how many of these are kept.
-SAMPLE_ROWS = 10_000
-COMMON = 1_000_000
+#: Hash buckets (as bits) in which documents are counted to tell rare n-grams from common ones, and parts that travel apart.
+COUNTER_BITS = 22
+COUNTER_PARTS = 1024
 #: Points in a leaf of the tree, and classes of a block that one task compares.
 LEAF = 32
 PART = 2000
@@ -59,24 +59,45 @@ def _digest(found: np.ndarray) -> bytes:
     return hashlib.blake2b(found.tobytes(), digest_size=16).digest()
 
 
-def _common(docs: DataFrame, words: int) -> np.ndarray:
-    """The n-grams that most documents of a sample share, sorted; never empty."""
+def _bucket(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _spread(docs: DataFrame, words: int) -> np.ndarray:
+    """How many documents hold the n-grams of each hash bucket, over all documents."""
+    parts, size = COUNTER_PARTS, (1 << COUNTER_BITS) // COUNTER_PARTS
+
+    def rows(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int32()), pa.array([c.tobytes() for c in counts.values()], pa.binary())],
+                                          names=["part", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(parts * size, np.uint32)
         for batch in batches:
             for _, sets in ngram_sets(batch, "text", words):
-                values, counts = np.unique(np.concatenate(sets), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(signed(values)), pa.array(counts)], names=["gram", "n"])
+                np.add.at(counts, _bucket(np.concatenate(sets)), 1)
+        if counts.any():
+            yield rows(dict(enumerate(counts.reshape(parts, size))))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for part, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint32)
+        if sums:
+            yield rows(sums)
 
-    share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
-    counted = docs.select("text").sample(share, 7).mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    top = counted.where("n > 1").orderBy(F.desc("n"), "gram").limit(COMMON).toPandas()
-    return np.sort(np.append(top["gram"].to_numpy(np.int64).view(np.uint64), np.uint64(0)))
+    schema = "part int, counts binary"
+    found = docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toArrow()
+    out = np.zeros((parts, size), np.uint32)
+    for part, counts in zip(found["part"].to_pylist(), found["counts"].to_pylist()):
+        out[part] = np.frombuffer(counts, np.uint32)
+    return out.ravel()
 
 
 def _points(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """For every text the digest and size of its set, its first n-grams and its point."""
-    common = docs.sparkSession.sparkContext.broadcast(_common(docs, words))
+    spread = docs.sparkSession.sparkContext.broadcast(_spread(docs, words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,8 +105,8 @@ def _points(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 firsts, points = [], []
                 for found in sets:
                     need = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-                    late = common.value[np.searchsorted(common.value[:-1], found)] == found
-                    firsts.append(np.concatenate([found[~late], found[late]])[:need])
+                    rarest = np.argsort(spread.value[_bucket(found)], kind="stable")
+                    firsts.append(found[rarest[:need]])
                     points.append(np.bincount((found >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS).astype("<u4").tobytes())
                 ranges = np.concatenate([[0], np.cumsum([len(f) for f in firsts])])
                 yield pa.RecordBatch.from_arrays(
