@@ -2,16 +2,16 @@
 
 Documents of equal n-gram sets are one class.  Two sets that are similar
 enough share one of their first n-grams in any common order, so classes meet
-in blocks, one for each such n-gram.  The order puts n-grams that are common
-in a sample last; it changes the size of the blocks, never the result.
+in blocks, one for each such n-gram.  The order puts n-grams that many of all
+documents hold last; it changes the size of the blocks, never the result.
 
 Every class is also a point: its n-grams, hashed into ``GROUPS`` groups, are
 counted.  The summed minima of two points bound the overlap of the sets.  In
 a block, an R-tree over the points finds the pairs that the bound allows, and
 the sets of these pairs are compared exactly.  Before that, each class is
 compared with two centres of each of its blocks; blocks whose classes are
-then all in one component need no tree.  Classes too far apart in size never meet.  Large blocks are cut into parts that meet in
-pairs.
+then all in one component need no tree.  Classes too far apart in size never
+meet.  Large blocks are cut into parts that meet in pairs.
 
 Null texts and texts without words have no n-grams and are linked with
 nothing.  A text of fewer words has one n-gram of all of them.  Repeated rows
@@ -28,6 +28,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from pitchside.llm.arrays import LOWER, nested, shingle_hashes, signed, slices, span_hashes, word_spans
 from pitchside.llm.components import connected_components
@@ -96,7 +97,7 @@ def _spread(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _points(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """For every text the digest and size of its set, its first n-grams and its point."""
+    """For every ``row`` the digest and size of its text's set, its first n-grams and its point."""
     spread = docs.sparkSession.sparkContext.broadcast(_spread(docs, words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,9 +113,11 @@ def _points(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([_digest(s) for s in sets]), pa.array([len(s) for s in sets], pa.int64()),
                      nested(signed(np.concatenate(firsts)), ranges), pa.array(points)],
-                    names=["doc_id", "digest", "n_shingles", "firsts", "point"])
+                    names=["row", "digest", "n_shingles", "firsts", "point"])
 
-    return docs.mapInArrow(run, "doc_id bigint, digest binary, n_shingles bigint, firsts array<bigint>, point binary")
+    return docs.select("row", "text").mapInArrow(run, StructType([
+        docs.schema["row"], StructField("digest", BinaryType()), StructField("n_shingles", LongType()),
+        StructField("firsts", ArrayType(LongType())), StructField("point", BinaryType())]))
 
 
 def _allowed(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -147,8 +150,8 @@ def _compare(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
                                                  names=["digest", "grams"])
 
     asked = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    wanted = asked.join(classes.select("node", "digest", F.col("doc_id").alias("_id")), "node")
-    texts = docs.join(wanted.select("_id").distinct(), docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi").select("text")
+    wanted = asked.join(classes.select("node", "digest", F.col("row").alias("_row")), "node")
+    texts = docs.join(wanted.select("_row").distinct(), docs["row"].eqNullSafe(F.col("_row")), "left_semi").select("text")
     found = texts.mapInArrow(run, "digest binary, grams array<bigint>").dropDuplicates(["digest"])
     own = materialize(found.join(wanted, "digest").select("node", "grams"))
     left = own.select(F.col("node").alias("a"), F.col("grams").alias("grams_a"))
@@ -234,13 +237,11 @@ def _tree_pairs(blocks: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInPandas(run, "a bigint, b bigint").distinct()
 
 
-def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_column: str = "doc_id",
-                    text: str = "text") -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of the documents it is linked with."""
-    docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+def _components(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The points of ``docs`` (``row``, ``text``), and for each digest the smallest ``first`` row that it is linked with."""
     points = materialize(_points(docs, words, percent))
     classes = materialize(points.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("firsts").alias("firsts"),
+        F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"), F.first("firsts").alias("firsts"),
         F.first("point").alias("point")).withColumn("node", F.monotonically_increasing_id()))
     each = classes.select("node", F.explode("firsts").alias("gram"))
     shared = each.groupBy("gram").agg(F.min("node").alias("first"), F.max("node").alias("_last")).where("first < _last").drop("_last")
@@ -274,19 +275,35 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
         found = materialize(connected_components(known.unionByName(more)))
 
     named = classes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_class = named.join(names, "component").select("digest", "component_id")
-    return (points.select("doc_id", "n_shingles", "digest").join(of_class, "digest", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    names = named.groupBy("component").agg(F.min("row").alias("first"))
+    return points, named.join(names, "component").select("digest", "first")
+
+
+def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_column: str = "doc_id",
+                    text: str = "text") -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of the documents it is linked with."""
+    points, of_class = _components(docs.select(F.col(id_column).cast("bigint").alias("row"), F.col(text).alias("text")), words, percent)
+    return (points.select(F.col("row").alias("doc_id"), "n_shingles", "digest").join(of_class, "digest", "left")
+            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
 def one_of_each(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near duplicates of documents with smaller ids, with all their columns.
+    """One document of each group of near duplicates, the one with the smallest id, with all its columns.
 
-    Rows without an id stay.
+    ``docs`` must be read from Parquet files: a row is known by its file and
+    its place there, so rows that share an id or have none are told apart.
+    Texts without words stay.
     """
-    later = near_duplicates(docs, id_column=id_column, text=text).where("component_id < doc_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(later, F.col(id_column) == F.col("_id"), "left_anti")
+    place = [F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")]
+    doc_id = F.col(id_column).cast("bigint")
+    keyed = docs.select(F.struct(doc_id.isNull().alias("without_id"), doc_id.alias("doc_id"), *place).alias("row"), F.col(text).alias("text"))
+    points, of_class = _components(keyed, WORDS, PERCENT)
+    later = (points.select("row", "digest").join(of_class, "digest").where(F.col("row") != F.col("first"))
+             .select(F.col("row.file").alias("_file"), F.col("row.place").alias("_place")))
+    file, at = place
+    return (docs.withColumns({"_own_file": file, "_own_place": at})
+            .join(later, (F.col("_own_file") == F.col("_file")) & (F.col("_own_place") == F.col("_place")), "left_anti")
+            .drop("_own_file", "_own_place"))
 
 
 def group_documents(spark: SparkSession, root: str) -> DataFrame:

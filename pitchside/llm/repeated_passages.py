@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.llm.arrays import mixed, nested, signed, slices, span_hashes, word_spans
+from pitchside.llm.arrays import mixed, nested, padded, signed, slices, span_hashes, word_spans
 from pitchside.sources.storage import materialize
 
 #: Words to each side whose hashes a cut must undercut; chunks have 7 words on average.
@@ -47,16 +47,22 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def chunk_starts(data: np.ndarray, starts: np.ndarray, of_text: np.ndarray) -> np.ndarray:
-    """Whether a chunk starts at each word; the first word of a text always starts one."""
+def chunk_starts(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, of_text: np.ndarray) -> np.ndarray:
+    """Whether a chunk starts at each word; the first word of a text always starts one.
+
+    Hashes and comparisons end at the bounds of a text, so its chunks never depend on the texts beside it.
+    """
     cut = np.zeros(len(starts), bool)
     if not len(starts):
         return cut
-    rolled = mixed(gear_hashes(data)[np.maximum(starts - 1, 0)])
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(of_text))
+    apart, begin = padded(data, bounds, 0x20, GEAR_BYTES)
+    rolled = mixed(gear_hashes(apart)[starts - bounds[text] + begin[text] - 1])
     least = np.ones(len(starts), bool)
     for away in range(1, REACH + 1):
-        least[away:] &= rolled[away:] < rolled[:-away]
-        least[:-away] &= rolled[:-away] <= rolled[away:]
+        other = text[away:] != text[:-away]
+        least[away:] &= other | (rolled[away:] < rolled[:-away])
+        least[:-away] &= other | (rolled[:-away] <= rolled[away:])
     cut |= least
     cut[of_text[:-1][np.diff(of_text) > 0]] = True
     places = np.arange(len(cut))
@@ -71,7 +77,7 @@ def chunks(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> Da
         for batch in batches:
             for part, data, bounds in slices(batch, "text"):
                 starts, ends, of_text = word_spans(data, bounds)
-                first = np.flatnonzero(chunk_starts(data, starts, of_text))
+                first = np.flatnonzero(chunk_starts(data, bounds, starts, of_text))
                 after = np.append(first[1:], len(starts))
                 digests = span_hashes(data, starts[first], ends[after - 1])
                 ranges = np.searchsorted(first, of_text)

@@ -16,9 +16,11 @@ score is the share of toxic texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -26,7 +28,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from pitchside.llm.arrays import LOWER, mixed, padded, slices, span_hashes, word_spans
 
 #: Labelled texts of each kind that the model is fitted on, at most.
-TEXTS_PER_LABEL = 1000
+TEXTS_PER_LABEL = 3000
 BUCKETS = 1 << 18
 DIMENSIONS = 4
 GRAMS = (3, 4, 5)
@@ -92,19 +94,17 @@ def _calibrate(logits: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(max(weights[0], 1e-3)), float(weights[1])
 
 
-def train(texts: list[str], toxic: np.ndarray) -> Model:
-    """Fit vectors and softmax to labelled texts."""
-    if not len(texts) or toxic.all() or not toxic.any():
-        share = np.clip(toxic.mean() if len(texts) else 0.0, 0.001, 0.999)
+def train(vocabulary: list[str], word: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> Model:
+    """Fit vectors and softmax to labelled texts, given as pairs of a ``word`` and a ``text`` that has it.
+
+    Both are numbers: places in ``vocabulary`` and in ``toxic``.
+    """
+    if not vocabulary or toxic.all() or not toxic.any():
+        share = np.clip(toxic.mean() if len(toxic) else 0.0, 0.001, 0.999)
         return Model(np.zeros(BUCKETS, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
-    raw = [t.encode() for t in texts]
-    bounds = np.concatenate([[0], np.cumsum([len(r) for r in raw])])
-    stream, starts, ends, of_text = _words(np.frombuffer(b"".join(raw), np.uint8), bounds)
-    hashes = span_hashes(stream, starts, ends)
-    _, example, word = np.unique(hashes, return_index=True, return_inverse=True)
-    text = np.repeat(np.arange(len(texts)), np.diff(of_text))
-    pairs = np.unique(text * np.int64(len(example)) + word)
-    text, word = pairs // len(example), pairs % len(example)
+    raw = " ".join(vocabulary).encode()
+    stream, starts, ends, _ = _words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
+    hashes, example = span_hashes(stream, starts, ends), np.arange(len(vocabulary))
 
     parts = [(np.arange(len(example)), (hashes[example] & np.uint64(BUCKETS - 1)).astype(np.int32))]
     for n in GRAMS:
@@ -127,7 +127,7 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
     for round_number, passes in enumerate(ROUNDS):
         if round_number:
             logits = model.word_logits(stream, starts[example], ends[example])[word[in_toxic]]
-            best = np.full(len(texts), -np.inf)
+            best = np.full(len(toxic), -np.inf)
             np.maximum.at(best, text[in_toxic], logits)
             telling = logits >= best[text[in_toxic]] - 0.5
             bad = np.bincount(word[in_toxic][telling], minlength=len(example)).astype(float)
@@ -151,7 +151,9 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
                 softmax -= 0.1 * step.T @ mean / len(batch)
                 bias -= 0.1 * step.mean(0)
         model = Model((vectors @ (softmax[1] - softmax[0])).astype(np.float32), float(bias[1] - bias[0]))
-    model.slope, model.offset = _calibrate(model.text_logits(np.frombuffer(b"".join(raw), np.uint8), bounds), toxic.astype(float))
+    highest = np.full(len(toxic), FLOOR)
+    np.maximum.at(highest, text, model.word_logits(stream, starts, ends)[word])
+    model.slope, model.offset = _calibrate(highest, toxic.astype(float))
     return model
 
 
@@ -159,17 +161,32 @@ def held_out(id_column: Column) -> Column:
     return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL) -> Model:
-    """Train on labelled texts that aren't held out, up to a number of each label, picked by hash of the id."""
+def _words_of_labelled(docs: DataFrame, labels: DataFrame, texts_per_label: int) -> DataFrame:
+    """Every ``word`` of the picked texts with the ``texts`` that have it; a text's number is odd if it is toxic.
+
+    The null word has the texts without words.
+    """
     known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
-    texts, toxic = [], []
-    for label in (0, 1):
-        picked = known.where(F.col("toxic") == label).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_per_label)
-        found = docs.join(F.broadcast(picked), "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).toPandas()
-        found = found.sort_values(["doc_id", "text"])
-        texts += found.text.tolist()
-        toxic += [label == 1] * len(found)
-    return train(texts, np.array(toxic, bool))
+    kinds = [known.where(F.col("toxic") == kind).select("doc_id", F.lit(kind).alias("kind")).distinct()
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_per_label) for kind in (0, 1)]
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    words = F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    number = F.shiftleft(F.xxhash64("doc_id", "text"), 1).bitwiseOR(F.col("kind").cast("bigint"))
+    return (docs.join(F.broadcast(kinds[0].unionByName(kinds[1])), "doc_id").select(number.alias("text"), F.explode_outer(words).alias("word"))
+            .groupBy("word").agg(F.collect_set("text").alias("texts")))
+
+
+def fit(docs: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL) -> Model:
+    """Train on labelled texts that aren't held out, up to a number of each label, picked by hash of the id.
+
+    Only their distinct words reach the driver, each once.  Repeated rows count once.
+    """
+    found = _words_of_labelled(docs, labels, texts_per_label).toArrow().sort_by("word").combine_chunks()
+    vocabulary = found["word"].drop_null().to_pylist()
+    word = np.repeat(np.arange(found.num_rows), pc.list_value_length(found["texts"]).to_numpy())
+    numbers, text = np.unique(pc.list_flatten(found["texts"]).to_numpy(), return_inverse=True)
+    real = word < len(vocabulary)
+    return train(vocabulary, word[real], text[real], numbers % 2 == 1)
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:

@@ -218,17 +218,22 @@ def test_language_model_learns_from_rare_contexts(spark):
     assert found.where("held_out").first().score > -12
 
 
-def test_toxicity_finds_unseen_forms(docs, texts, empty):
+def test_toxicity_finds_unseen_forms(spark, docs, texts, empty):
     """The insults are made up for the test."""
     insults = ["grumblefoot", "grumblefeet", "grumblefooted"]
     lexicon, random = prose(77, 300), np.random.default_rng(5)
     clean = [" ".join(random.choice(lexicon, 30)) for i in range(200)]
     toxic = [" ".join([*random.choice(lexicon, 15), insults[i % 3], *random.choice(lexicon, 15)]) for i in range(100)]
-    model = toxicity.train(clean + toxic, np.array([False] * 200 + [True] * 100))
+    ids = [i for i in range(1000) if zlib.crc32(str(i).encode()) % 3 != 1][:300]
+    known = spark.createDataFrame([*zip(ids, clean + toxic), (5000, None), (ids[0], clean[0])], "doc_id bigint, text string")
+    labels = spark.createDataFrame([*zip(ids, [0] * 200 + [1] * 100), (5000, 0), (None, 1), (7000, None)], "doc_id bigint, toxic int")
+    model = toxicity.fit(known, labels)
     raw = [" ".join([*lexicon[:20], "grumblefoots"]).encode(), " ".join(lexicon[30:60]).encode(), b""]
     scores = model.scores(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
     assert scores[0] > 0.7 > 0.3 > scores[1] and scores[2] < 0.3
     assert toxicity.score_texts(docs, model).count() == len(texts) and toxicity.score_texts(empty, model).count() == 0
+    only_toxic = toxicity.fit(known, labels.where("toxic = 1")).scores(np.frombuffer(b"word", np.uint8), np.array([0, 4]))
+    assert only_toxic[0] > 0.99 and toxicity.fit(known, labels.limit(0)).scores(np.zeros(0, np.uint8), np.array([0, 0]))[0] < 0.01
 
 
 def test_licence_families(spark, docs, texts):
