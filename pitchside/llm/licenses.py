@@ -126,7 +126,8 @@ def train(docs: DataFrame, text: str = "text") -> tuple[CountVectorizerModel, Lo
     share = min(1.0, UNKNOWN_SENTENCES / max(1, docs.count()))
     picked = docs.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < int(share * (1 << 20)) + 1).select(_sentences(text).alias("all"))
     one = picked.select(F.get("all", F.pmod(F.xxhash64("all"), F.size("all")).cast("int")).alias("sentence"))
-    other = _with_terms(one.unionByName(spark.createDataFrame(nameless, "sentence string")))
+    # written first, as Spark would repeat the steps above for each mention of the terms below
+    other = _with_terms(materialize(one).unionByName(spark.createDataFrame(nameless, "sentence string")))
     real = F.arrays_overlap("pairs", in_names) | (F.size(F.array_intersect("pairs", in_sentences)) >= REAL_PAIRS)
     other = other.where(~real).withColumn("number", F.lit(unknown))
 
@@ -165,8 +166,8 @@ def find_notices(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     sentences = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), _sentences(text).alias("all"))
                  .select("row", "doc_id", F.posexplode("all").alias("place", "sentence")).observe(counted, F.count(F.lit(1)).alias("n")))
     scored = (model.transform(vectors.transform(_with_terms(sentences)))
-              .select("row", "doc_id", "place", "pairs", _likeliest(len(families())).alias("best"))
-              .select("row", "doc_id", "place", "pairs", "best.chance", "best.number"))
+              # one row from one: a filter on what inline gives can't make Spark score a sentence twice
+              .select("row", "doc_id", "place", "pairs", F.inline(F.array(_likeliest(len(families()))))))
     # the first sentence of a document stays in any case, so that every document has a row
     likely = materialize(_resembling(scored.where("chance >= 0.5 or place = 0")))
     found = F.col("resembles") & (F.col("chance") >= _least_chance(likely, counted.get["n"]))
