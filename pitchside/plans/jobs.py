@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions.paths import league_of, season_from_path, source_kind
-from pitchside.operators import enrich, leaderboards, matches, pairs, referees, squads, standings, teams
+from pitchside.operators import completeness, enrich, leaderboards, matches, pairs, referees, squads, standings, teams
 from pitchside.plans import features, scoring, training
 from pitchside.sources.match_store import MatchStore
 from pitchside.sources.pressing import PRESSING_LOG_COLUMNS, flatten_pressing_payloads
@@ -151,6 +151,13 @@ def incoming_overlap_report(spark: SparkSession, root: str) -> DataFrame:
     return matches.incoming_overlap_report(lines, matches.append_incoming_matches(lines), t.season_rows)
 
 
+def audit_season_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Matches that each league's season lacks, with the landed line that may hold them."""
+    t = Landed(spark, root)
+    lines = matches.conform_lines(t.season_rows, t.team_aliases)
+    return completeness.audit_season_completeness(stored_history(spark, root), lines, t.team_aliases)
+
+
 def assign_season(spark: SparkSession, root: str) -> DataFrame:
     return matches.assign_season(match_history(spark, root))
 
@@ -506,6 +513,13 @@ def market_favourite_report(spark: SparkSession, root: str) -> DataFrame:
     return training.market_favourite_report(training.chronological_split(needed))
 
 
+def backtest_seasons(spark: SparkSession, root: str, params: training.BoostParams | None = None) -> DataFrame:
+    """Every season but the first, predicted by a model of the seasons before it and by the betting market."""
+    ft = feature_table(spark, root)
+    coded = training.with_codes(ft, materialize(training.encode_categories(ft)))
+    return training.backtest_seasons(coded, params or training.BoostParams())
+
+
 def tune_outcome_model(spark: SparkSession, root: str, grid: list | None = None) -> DataFrame:
     """Scores of all grid points (default: the full grid); the best one is refitted and stored."""
     data, _ = _assembled_split(spark, root)
