@@ -46,6 +46,12 @@ def derive_results(lines: DataFrame) -> DataFrame:
             .withColumn("ftr", result_letter(F.col("home_goals"), F.col("away_goals"))))
 
 
+def unusable_reason(date: Column) -> Column:
+    """Why a line with this parsed date can't become a match; null where it can."""
+    return (F.when(date.isNull(), "bad date")
+            .when(F.col("HomeTeam").isNull() | F.col("AwayTeam").isNull(), "missing team"))
+
+
 def conform_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every landed line typed and conformed, with ``_reason`` for unusable ones.
 
@@ -66,9 +72,7 @@ def conform_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     df = df.withColumn("FTR", F.when(has_dash & derived.isNotNull(), derived).otherwise(F.col("FTR")))
     df = canonicalize(df, "HomeTeam", amap)
     df = canonicalize(df, "AwayTeam", amap)
-    reason = (F.when(F.col("Date").isNull(), "bad date")
-              .when(F.col("HomeTeam").isNull() | F.col("AwayTeam").isNull(), "missing team"))
-    return df.withColumn("_reason", reason)
+    return df.withColumn("_reason", unusable_reason(F.col("Date")))
 
 
 def ingest_season_files(lines: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -78,11 +82,14 @@ def ingest_season_files(lines: DataFrame, aliases: DataFrame) -> DataFrame:
                      F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
 
 
-def quarantine_match_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Landed lines that cannot become matches, with the first failing reason."""
-    df = conform_lines(lines, aliases).filter(F.col("_reason").isNotNull())
-    return df.select("source_file", "line_no", F.col("_raw_date").alias("raw_date"),
-                     F.col("_reason").alias("reason"))
+def quarantine_match_lines(lines: DataFrame) -> DataFrame:
+    """Landed lines that cannot become matches, with the first failing reason.
+
+    An alias never removes or adds a club, so this needs no look-up of names.
+    """
+    reason = unusable_reason(parse_match_date("Date"))
+    return (lines.select("source_file", "line_no", F.col("Date").alias("raw_date"), reason.alias("reason"))
+            .filter(F.col("reason").isNotNull()))
 
 
 def normalize_dates(lines: DataFrame) -> DataFrame:

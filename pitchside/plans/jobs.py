@@ -106,8 +106,7 @@ def ingest_season_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_match_lines(spark: SparkSession, root: str) -> DataFrame:
-    t = Landed(spark, root)
-    return stored(spark, root, "quarantine", matches.quarantine_match_lines(t.season_rows, t.team_aliases))
+    return stored(spark, root, "quarantine", matches.quarantine_match_lines(Landed(spark, root).season_rows))
 
 
 def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
