@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -54,3 +55,19 @@ def test_history_scan_prunes_and_pushes(spark, data_root):
     plan = plan_text(jobs.match_history(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [Or(StringStartsWith(source_file,seasons/)" in plan
     assert "HTHG" not in plan
+
+
+def test_reduced_logs_are_not_collected_on_the_driver(spark):
+    day = dt.date(2025, 9, 1)
+    matches = spark.createDataFrame([("l", day, "a", "b", "old", 1.0, 1.0)],
+                                    "league string, Date date, HomeTeam string, AwayTeam string, Referee string, Home_PPDA double, Away_PPDA double")
+    seen = spark.createDataFrame([("l", day, "a", "b", "f", 2, "new")],
+                                 "league string, Date date, HomeTeam string, AwayTeam string, source_file string, line_no int, Referee string")
+    log = spark.createDataFrame([(1, "l", "a", dt.datetime(2025, 9, 2), 0, 0, "h", 8.0, 9.0)],
+                                "payload_id int, league string, team string, ts timestamp_ntz, team_pos int, item_pos int, h_a string, ppda double, oppda double")
+    by_day = enrich.referee_by_day(seen)
+    for joined, column, value in ((enrich.enrich_referees(matches, by_day), "Referee", "new"),
+                                  (enrich.enrich_pressing(matches, log), "Home_PPDA", 8.0),
+                                  (enrich.enrich_pressing_log_referees(log, by_day), "referee", "new")):
+        assert "Broadcast" not in plan_text(joined)
+        assert [row[column] for row in joined.collect()] == [value]
