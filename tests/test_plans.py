@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pitchside.operators import enrich
+from pitchside.operators import enrich, matches
 from pitchside.plans import jobs
 
 
@@ -59,15 +59,25 @@ def test_history_scan_prunes_and_pushes(spark, data_root):
 
 def test_reduced_logs_are_not_collected_on_the_driver(spark):
     day = dt.date(2025, 9, 1)
-    matches = spark.createDataFrame([("l", day, "a", "b", "old", 1.0, 1.0)],
+    played = spark.createDataFrame([("l", day, "a", "b", "old", 1.0, 1.0)],
                                     "league string, Date date, HomeTeam string, AwayTeam string, Referee string, Home_PPDA double, Away_PPDA double")
     seen = spark.createDataFrame([("l", day, "a", "b", "f", 2, "new")],
                                  "league string, Date date, HomeTeam string, AwayTeam string, source_file string, line_no int, Referee string")
     log = spark.createDataFrame([(1, "l", "a", dt.datetime(2025, 9, 2), 0, 0, "h", 8.0, 9.0)],
                                 "payload_id int, league string, team string, ts timestamp_ntz, team_pos int, item_pos int, h_a string, ppda double, oppda double")
     by_day = enrich.referee_by_day(seen)
-    for joined, column, value in ((enrich.enrich_referees(matches, by_day), "Referee", "new"),
-                                  (enrich.enrich_pressing(matches, log), "Home_PPDA", 8.0),
+    for joined, column, value in ((enrich.enrich_referees(played, by_day), "Referee", "new"),
+                                  (enrich.enrich_pressing(played, log), "Home_PPDA", 8.0),
                                   (enrich.enrich_pressing_log_referees(log, by_day), "referee", "new")):
         assert "Broadcast" not in plan_text(joined)
         assert [row[column] for row in joined.collect()] == [value]
+
+
+def test_match_lines_are_dealt_before_they_are_merged(spark):
+    columns = "league string, Date date, HomeTeam string, AwayTeam string, source_file string, line_no int, landed_at timestamp_ntz"
+    at = dt.datetime(2025, 9, 2)
+    lines = [("l", dt.date(2025, 9, 1), "a", "b", file, n, at) for file, n in (("incoming/l/x.csv", 2), ("seasons/l/y.csv", 3), ("seasons/l/y.csv", 2))]
+    merged = matches.merge_match_lines(spark.createDataFrame(lines, columns))
+    before_shuffle = plan_text(merged).split("Exchange")[-1]
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
+    assert [(row.source_file, row.line_no) for row in merged.collect()] == [("seasons/l/y.csv", 2)]
