@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pitchside.operators import enrich, matches
+from pitchside.operators import enrich, matches, pairs, teams
 from pitchside.plans import jobs
 
 
@@ -81,3 +81,23 @@ def test_match_lines_are_dealt_before_they_are_merged(spark):
     before_shuffle = plan_text(merged).split("Exchange")[-1]
     assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
     assert [(row.source_file, row.line_no) for row in merged.collect()] == [("seasons/l/y.csv", 2)]
+
+
+def test_feature_rows_move_from_clubs_to_matches_once(spark, data_root):
+    def shuffles(df) -> list[str]:
+        return re.findall(r"Exchange hashpartitioning\((\w+)#", plan_text(df))
+
+    found = shuffles(jobs.feature_plan(spark, f"{data_root}/sf0.001"))
+    assert "match_id" in found and not {"HomeTeam", "AwayTeam", "league", "_season"} & set(found)
+
+
+def test_head_to_head_of_club_rows_equals_that_of_matches(spark):
+    # one meeting of a club with itself, as a wrong alias can make it
+    played = [("a", "b", 2, 1), ("b", "a", 0, 0), ("a", "a", 1, 0), ("b", "a", 3, 0), ("a", "a", 0, 2), ("a", "b", None, None), ("a", "a", 1, 1), ("b", "a", 1, 0)]
+    rows = [("l", dt.date(2025, 9, n + 1), *match, n) for n, match in enumerate(played)]
+    fixtures = spark.createDataFrame(rows, "league string, Date date, HomeTeam string, AwayTeam string, FTHG int, FTAG int, match_id long")
+    missing = matches.COUNTS + matches.PPDA
+    clubs = teams.team_match_rows(fixtures.withColumns({c: F.lit(None).cast("int") for c in missing}), ["match_id"])
+    ours = clubs.withColumn("rate", pairs.club_h2h_expr()).filter("is_home").select("Date", "rate")
+    expected = pairs.running_head_to_head(fixtures).select("Date", "h2h_home_win_rate")
+    assert dict(ours.collect()) == dict(expected.collect())
