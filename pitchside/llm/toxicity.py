@@ -176,17 +176,32 @@ def _words_of_labelled(docs: DataFrame, labels: DataFrame, texts_per_label: int)
             .groupBy("word").agg(F.collect_set("text").alias("texts")))
 
 
-def fit(docs: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL) -> Model:
-    """Train on labelled texts that aren't held out, up to a number of each label, picked by hash of the id.
-
-    Only their distinct words reach the driver, each once.  Repeated rows count once.
-    """
-    found = _words_of_labelled(docs, labels, texts_per_label).toArrow().sort_by("word").combine_chunks()
+def _fit_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of the words of :func:`_words_of_labelled`, as one row."""
+    batches = list(batches)
+    if not batches:
+        return
+    found = pa.Table.from_batches(batches).sort_by("word").combine_chunks()
     vocabulary = found["word"].drop_null().to_pylist()
     word = np.repeat(np.arange(found.num_rows), pc.list_value_length(found["texts"]).to_numpy())
     numbers, text = np.unique(pc.list_flatten(found["texts"]).to_numpy(), return_inverse=True)
     real = word < len(vocabulary)
-    return train(vocabulary, word[real], text[real], numbers % 2 == 1)
+    model = train(vocabulary, word[real], text[real], numbers % 2 == 1)
+    yield pa.RecordBatch.from_pylist([{"buckets": model.buckets.tobytes(), "bias": float(model.bias),
+                                       "slope": model.slope, "offset": model.offset}])
+
+
+def fit(docs: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL) -> Model:
+    """Train on labelled texts that aren't held out, up to a number of each label, picked by hash of the id.
+
+    One task gets their distinct words, each once, and trains; only the model reaches the driver.  Repeated rows
+    count once.
+    """
+    words = _words_of_labelled(docs, labels, texts_per_label).repartition(1)
+    fitted = words.mapInArrow(_fit_words, "buckets binary, bias double, slope double, offset double").first()
+    if fitted is None:  # there are no labelled texts
+        return train([], np.array([], int), np.array([], int), np.array([], bool))
+    return Model(np.frombuffer(fitted["buckets"], np.float32), fitted["bias"], fitted["slope"], fitted["offset"])
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:

@@ -236,6 +236,20 @@ def test_toxicity_finds_unseen_forms(spark, docs, texts, empty):
     assert only_toxic[0] > 0.99 and toxicity.fit(known, labels.limit(0)).scores(np.zeros(0, np.uint8), np.array([0, 0]))[0] < 0.01
 
 
+def test_toxicity_is_not_trained_on_the_driver(spark, monkeypatch):
+    """The insult is made up for the test."""
+    ids = [i for i in range(100) if zlib.crc32(str(i).encode()) % 3 != 1]
+    known = spark.createDataFrame([(i, "kind words" if i % 2 else "kind grumblefoot") for i in ids], "doc_id bigint, text string")
+    labels = known.select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("toxic"))
+
+    def train(*_):
+        raise MemoryError("trained on the driver")
+
+    monkeypatch.setattr(toxicity, "train", train)
+    scores = toxicity.fit(known, labels).scores(np.frombuffer(b"grumblefootkind", np.uint8), np.array([0, 11, 15]))
+    assert scores[0] > 0.7 > scores[1]
+
+
 def test_licence_families(spark, docs, texts):
     rows = [(100 + i, " ".join(prose(300 + i, 12)), "s", None, None) for i in range(40)]
     rows += [(1, "some text\nReleased under the MIT License.", "s", None, None),
