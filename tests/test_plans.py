@@ -83,6 +83,11 @@ def test_match_lines_are_dealt_before_they_are_merged(spark):
     assert [(row.source_file, row.line_no) for row in merged.collect()] == [("seasons/l/y.csv", 2)]
 
 
+def test_match_lines_bring_only_columns_that_are_read(spark, data_root):
+    dealt = plan_text(jobs.match_history(spark, f"{data_root}/sf0.001").select("Referee")).split("Exchange")[1]
+    assert "Referee#" in dealt and not re.search(r"\b(HS|B365H|Home_PPDA)#", dealt)
+
+
 def test_feature_rows_move_from_clubs_to_matches_once(spark, data_root):
     def shuffles(df) -> list[str]:
         return re.findall(r"Exchange hashpartitioning\((\w+)#", plan_text(df))
