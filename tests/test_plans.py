@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pitchside.operators import enrich, matches, pairs, teams
+from pitchside.operators import dealing, enrich, matches, pairs, teams
 from pitchside.plans import jobs
 
 
@@ -106,3 +106,13 @@ def test_head_to_head_of_club_rows_equals_that_of_matches(spark):
     ours = clubs.withColumn("rate", pairs.club_h2h_expr()).filter("is_home").select("Date", "rate")
     expected = pairs.running_head_to_head(fixtures).select("Date", "h2h_home_win_rate")
     assert dict(ours.collect()) == dict(expected.collect())
+
+
+def test_large_tables_are_dealt_into_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_PART", 20)
+    day, at = dt.date(2025, 9, 1), dt.datetime(2025, 9, 2)
+    lines = spark.createDataFrame([("l", day, f"a{n}", f"b{n}", "seasons/l/y.csv", n, at) for n in range(400)],
+                                  "league string, Date date, HomeTeam string, AwayTeam string, source_file string, line_no int, landed_at timestamp_ntz")
+    for made in (matches.merge_match_lines(lines, 400),):
+        parts = [row["count"] for row in made.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(parts) == 400 and len(parts) >= 15
