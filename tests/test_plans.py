@@ -116,6 +116,7 @@ def test_large_tables_are_dealt_into_parts_of_bounded_size(spark, monkeypatch):
     clubs = spark.createDataFrame([("l", day, f"a{n}", "b", True, *[1] * 11, False, False) for n in range(400)],
                                   "league string, Date date, team string, opponent string, is_home boolean, gf int, ga int, shots int, sot int, corners int, "
                                   "shots_against int, sot_against int, corners_against int, ppda int, points int, goal_diff int, clean_sheet boolean, failed_to_score boolean")
-    for made in (matches.merge_match_lines(lines, 400), teams.with_team_form(clubs, 400)):
+    sides = clubs.withColumn("match_id", F.monotonically_increasing_id())
+    for made in (matches.merge_match_lines(lines, 400), teams.with_team_form(clubs, 400), teams.fold_sides(sides, ["points"], size=400)):
         parts = [row["count"] for row in made.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(parts) == 400 and len(parts) >= 15
