@@ -44,8 +44,8 @@ def import_match_folder(spark: SparkSession, folder: str) -> DataFrame:
                .select("source_file", source_kind("source_file").alias("kind"), "lines", F.array_join("lacking", ", ").alias("lacking")))
     store = match_store(spark, folder)
     store.publish({
-        "match_files": store.write("match_files", lines.filter(F.size(lacking) == 0).select("source_file", "line_no", *typed_columns(MATCH_LINES))),
-        "board_files": store.write("board_files", boards.select("source_file", "line_no", *typed_columns(BOARD_LINES))),
+        "match_files": store.write("match_files", typed_columns(lines.filter(F.size(lacking) == 0), MATCH_LINES)),
+        "board_files": store.write("board_files", typed_columns(boards, BOARD_LINES)),
         "skipped_files": store.write("skipped_files", skipped)})
     return store.read("match_files")
 
@@ -58,8 +58,8 @@ def import_squad_tree(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_lines(spark, folder, "player_data.csv")
     header = F.transform(renamed(F.col("header"), SQUAD_NAMES), lambda name: F.replace(name, F.lit(" "), F.lit("_")))
     lines = with_club(lines.withColumn("header", header))
-    rows = lines.select("source_file", "line_no", league_of().alias("league"), F.col("_club").alias("team"), *typed_columns(SQUAD_LINES))
-    return stored(spark, folder, "squad_files", rows)
+    lines = lines.select("source_file", "line_no", league_of().alias("league"), F.col("_club").alias("team"), "header", "fields")
+    return stored(spark, folder, "squad_files", typed_columns(lines, SQUAD_LINES))
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:

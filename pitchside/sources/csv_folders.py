@@ -47,12 +47,14 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Data
     def as_utf8(text: Column) -> Column:
         return F.encode(text, "ISO-8859-1").cast("string")
 
+    # the file's order comes first, so that its lines are sorted once; only the header line is cleaned
     file = Window.partitionBy("source_file")
+    lines = lines.withColumn("line_no", F.row_number().over(file.orderBy("_at")))
     lines = lines.withColumn("_utf8", F.min(F.is_valid_utf8(as_utf8(F.array_join("fields", ",")))).over(file))
     lines = lines.withColumn("fields", F.when(F.col("_utf8"), F.transform("fields", as_utf8)).otherwise(F.col("fields")))
-    lines = lines.withColumns({"line_no": F.row_number().over(file.orderBy("_at")), "header": F.first("fields").over(file.orderBy("_at"))})
-    names = F.transform("header", lambda name: F.trim(F.translate(name, BYTE_ORDER_MARK + '"', "")))
-    return lines.where("line_no > 1").select("source_file", "line_no", names.alias("header"), "fields")
+    names = F.transform("fields", lambda name: F.trim(F.translate(name, BYTE_ORDER_MARK + '"', "")))
+    lines = lines.withColumn("header", F.first(F.when(F.col("line_no") == 1, names)).over(file.orderBy("_at")))
+    return lines.where("line_no > 1").select("source_file", "line_no", "header", "fields")
 
 
 def renamed(header: Column, names: dict[str, str]) -> Column:
@@ -61,14 +63,20 @@ def renamed(header: Column, names: dict[str, str]) -> Column:
     return F.transform(header, lambda name: F.coalesce(known[name], name))
 
 
-def typed_columns(columns: str) -> list[Column]:
-    """Columns such as ``"name string, age int"`` from lines with ``header`` and ``fields``; null where a file lacks one."""
-    out = []
-    for name, kind in (column.split() for column in columns.split(", ")):
-        place = F.array_position("header", F.lit(name)).cast("int")
-        text = F.nullif(F.when(place > 0, F.get("fields", place - 1)), F.lit(""))
+def typed_columns(lines: DataFrame, columns: str) -> DataFrame:
+    """Lines with columns such as ``"name string, age int"`` instead of ``header`` and ``fields``; null where a file lacks one.
+
+    Each line's texts are put in the wanted order once, so a column only takes the text at its own place.
+    """
+    wanted = [column.split() for column in columns.split(", ")]
+    names = F.array(*[F.lit(name) for name, _ in wanted])
+    found = F.transform(names, lambda name: F.get("fields", F.array_position("header", name).cast("int") - 1))
+    lines = lines.withColumn("_texts", F.transform(found, lambda text: F.nullif(text, F.lit(""))))
+    out = {}
+    for place, (name, kind) in enumerate(wanted):
+        out[name] = F.get("_texts", F.lit(place))
         if kind != "string":
-            number = F.trim(text)
-            text = F.coalesce(number.try_cast(kind), number.try_cast("double").try_cast(kind))
-        out.append(text.alias(name))
-    return out
+            number = F.trim(out[name])
+            out[name] = F.coalesce(number.try_cast(kind), number.try_cast("double").try_cast(kind))
+    kept = [c for c in lines.columns if c not in ("header", "fields", "_texts")]
+    return lines.select(*kept, *[column.alias(name) for name, column in out.items()])

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from pitchside.plans import imports, jobs
+from pitchside.sources.csv_folders import read_lines, typed_columns
 
 MATCHES = {
     "seasons/L1/League Season 2526.csv": ("latin-1", "Date,HomeTeam,AwayTeam,FTHG,Referee\n01/08/25,Málaga, Köln ,2,\n,,,,\nTBD,\"A \"\"B\"\", C\",b\\,3.0,J Ö\n"),
@@ -66,3 +67,17 @@ def test_squad_tree(spark, tmp_path):
     rows = imports.import_squad_tree(spark, folder).orderBy("line_no").collect()
     assert [(r.source_file, r.line_no, r.league, r.team, r.Player, r.Goals_Scored, r.G_A, r.G_PK, r.Gls) for r in rows] == [
         (f"squads/L1/{club}/player_data.csv", n, "L1", "Köln", "Ann", 7, 9, 4, None) for n in (2, 3)]
+
+
+def test_a_lines_columns_are_looked_up_once(spark):
+    lines = spark.createDataFrame([("a.csv", 2, ["n", "b"], ["7", ""])], "source_file string, line_no int, header array<string>, fields array<string>")
+    rows = typed_columns(lines, "a string, b string, n int, x double")
+    assert rows.collect() == [("a.csv", 2, None, None, 7, None)]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("array_position") == 1
+
+
+def test_lines_are_sorted_once(spark, tmp_path):
+    rows = read_lines(spark, write(tmp_path, MATCHES))
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window") >= 3
+    assert rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Sort [") == 1
